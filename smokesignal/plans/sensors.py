@@ -239,7 +239,7 @@ def sensor_activity_sessions(
 SENSOR_ACTIVITY_SESSIONS_SQL = f"""
 WITH v AS ({VALID_READINGS_SQL}),
 g AS (
-  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp")
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp", seq)
                       <= 10000 THEN 0 ELSE 1 END AS new_session
   FROM v),
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY id ORDER BY "timestamp", seq) AS sid FROM g)
