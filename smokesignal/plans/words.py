@@ -146,6 +146,14 @@ TOPIC_SLIDING_WORD_COUNT_SQL = _sliding_sql(
 )
 
 
+# Raw-token counts over the lines of records with a value, as line files hold them.
+FILE_LINE_WORD_COUNT_SQL = _sliding_sql(
+    OCCURRENCES_SQL.replace(
+        f"FROM ({_RECORD_TIMES})", f"FROM ({_RECORD_TIMES}) WHERE value IS NOT NULL"
+    )
+)
+
+
 def filtered_sliding_word_count(
     spark: SparkSession, base_dir: str, drop_if_contains: str = "ignore"
 ) -> DataFrame:

@@ -48,6 +48,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching the table stored as ``<name>.parquet``, file or folder.
+
+    A streaming file source needs a folder or a glob; the glob lets a stream
+    read a table kept as one Parquet file as well as a folder of parts.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of a raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
