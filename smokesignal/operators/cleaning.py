@@ -49,13 +49,20 @@ def is_valid_reading() -> Column:
     )
 
 
+def valid_reading_rows(raw: DataFrame) -> DataFrame:
+    """Valid delivered rows, redelivered copies still included."""
+    return raw.select(*READING_COLUMNS).where(is_valid_reading())
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` of a valid reading, values as delivered.
 
     Ids are exact text: case and surrounding spaces are part of the id.
-    Extreme values such as -999.0 are valid.
+    Extreme values such as -999.0 are valid.  Copies are identical rows, so
+    a distinct over the four columns drops them with a hash aggregate that
+    reduces copies on the map side before the shuffle.
     """
-    return raw.select(*READING_COLUMNS).where(is_valid_reading()).dropDuplicates(["seq"])
+    return valid_reading_rows(raw).distinct()
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def valid_smoke_levels(raw: DataFrame) -> DataFrame:
             "timestamp",
             F.upper(java_trim(F.col("level"))).alias("level"),
         )
-        .dropDuplicates(["event_id"])
+        .distinct()
     )
 
 
@@ -134,7 +141,7 @@ def valid_gate_switches(raw: DataFrame) -> DataFrame:
             "duration_ms",
             (F.col("timestamp") + F.col("duration_ms")).alias("open_until"),
         )
-        .dropDuplicates(["switch_id"])
+        .distinct()
     )
 
 
@@ -151,5 +158,9 @@ MESSAGE_KEY = ["topic", "kafka_partition", "topic_offset"]
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per topic record; a redelivered record adds nothing."""
-    return raw.dropDuplicates(MESSAGE_KEY)
+    """One row per topic record; a redelivered record adds nothing.
+
+    A redelivery repeats every value, so a distinct over all columns keeps
+    one row per record key with a hash aggregate.
+    """
+    return raw.distinct()

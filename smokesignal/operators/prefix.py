@@ -114,6 +114,7 @@ def running_aggregates(
     contributes: Column | None = None,
     salt_by: Column | None = None,
     target_rows_per_task: int = 2_000_000,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, chunk by chunk.
 
@@ -122,6 +123,12 @@ def running_aggregates(
     it, only rows where it is true feed them (the aggregate expressions should
     be null elsewhere), and the other rows are spread over salt groups by
     ``salt_by`` (a deterministic hash); rows that contribute are returned once.
+
+    ``distinct_by`` names a column whose repeated values are copies of one
+    row (identical in every column, so adjacent in ``order``).  Only the first
+    copy is returned.  This is exact for ``max``, ``min`` and ``first``, which
+    ignore repeated rows, and saves de-duplicating the input in a shuffle of
+    its own: the copies are dropped inside the windowed pass.
     """
     for a in aggs:
         if a.kind not in _KINDS:
@@ -130,6 +137,8 @@ def running_aggregates(
         raise ValueError("salting needs a contributes predicate")
     if any(a.kind == "first" for a in aggs) and contributes is not None:
         raise ValueError("'first' is defined over all rows of a key")
+    if distinct_by is not None and any(a.kind in ("sum", "count", "concat") for a in aggs):
+        raise ValueError("copies would be counted more than once; de-duplicate first")
 
     key_names = [keys] if isinstance(keys, str) else list(keys or [])
     order_cols = as_cols(order)
@@ -176,6 +185,10 @@ def running_aggregates(
     for a in aggs:
         frame = base.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1)
         out = out.withColumn(a.name, _inside_expr(a, F.col(f"__c_{a.name}"), frame))
+    if distinct_by is not None:
+        out = out.withColumn("__previous", F.lag(distinct_by).over(base))
+        repeated = F.col("__previous").isNotNull() & (F.col("__previous") == F.col(distinct_by))
+        out = out.where(~repeated).drop("__previous")
     if salted:
         # each contributing row was copied to every salt group; keep one copy
         out = out.where(~contributes | (F.col(_SALT) == 0))

@@ -18,6 +18,7 @@ from smokesignal.functions.text import split_keep_inner
 from smokesignal.functions.time import MS_PER_DAY, MS_PER_MINUTE, utc_day, window_start
 from smokesignal.operators.cleaning import (
     reading_reject_counts,
+    valid_reading_rows,
     valid_readings,
 )
 from smokesignal.operators.prefix import Running, running_aggregates
@@ -45,6 +46,11 @@ def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_readings(read_table(spark, base_dir, "readings"))
 
 
+def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid delivered rows, copies included, for jobs that drop copies later."""
+    return valid_reading_rows(read_table(spark, base_dir, "readings"))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -288,7 +294,7 @@ def hottest_so_far(readings: DataFrame, chunk_ms: int = MS_PER_MINUTE) -> DataFr
     Readings of a sensor are ordered by (timestamp, seq); an equal temperature
     later in that order replaces the earlier maximum.  The running maximum is
     chunked by ``chunk_ms`` of event time, so a busy sensor is spread over
-    many tasks.
+    many tasks.  Redelivered copies in the input are returned once.
     """
     best = F.struct("temperature", "timestamp", "seq")
     ran = running_aggregates(
@@ -297,6 +303,7 @@ def hottest_so_far(readings: DataFrame, chunk_ms: int = MS_PER_MINUTE) -> DataFr
         ["timestamp", "seq"],
         window_start("timestamp", chunk_ms),
         [Running("__best", "max", best)],
+        distinct_by="seq",
     )
     return ran.select(
         "seq",
@@ -308,7 +315,7 @@ def hottest_so_far(readings: DataFrame, chunk_ms: int = MS_PER_MINUTE) -> DataFr
 
 def hottest_reading_so_far(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading, the hottest reading of its sensor so far."""
-    return hottest_so_far(clean_readings(spark, base_dir))
+    return hottest_so_far(reading_rows(spark, base_dir))
 
 
 HOTTEST_READING_SO_FAR_SQL = f"""
@@ -363,6 +370,7 @@ def late_readings(
     readings delivered before ``r`` (any sensor).  The running maximum is
     split into ranges of ``seq``; the number of ranges grows with the row
     count (about a million rows each) unless ``chunks`` is given.
+    Redelivered copies in the input are returned once.
     """
     stats = readings.agg(
         F.struct(
@@ -384,6 +392,7 @@ def late_readings(
         ["seq"],
         chunk,
         [Running("seen", "max", F.col("timestamp"), include_current=False)],
+        distinct_by="seq",
     )
     lateness = F.col("seen") - F.col("timestamp")
     return ran.where(lateness > allowance_ms).select(
@@ -393,7 +402,7 @@ def late_readings(
 
 def late_readings_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings more than 5 s behind the event time already seen."""
-    return late_readings(clean_readings(spark, base_dir))
+    return late_readings(reading_rows(spark, base_dir))
 
 
 LATE_READINGS_AUDIT_SQL = f"""
