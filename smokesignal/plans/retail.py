@@ -359,6 +359,12 @@ def retail_typed_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return scanned.where("fits").select(*TYPED_RETAIL_COLUMNS)
 
 
+def retail_typed_csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-empty, non-header retail lines that do not fit the typed CSV schema."""
+    scanned = scan_retail_csv(retail_lines(spark, base_dir))
+    return scanned.where(~F.col("fits")).select("line_id", F.col("value").alias("line"))
+
+
 # ------------------------------------------------------------------ layout
 
 

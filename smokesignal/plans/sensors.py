@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from smokesignal.functions.text import split_keep_inner
 from smokesignal.functions.time import MS_PER_DAY, MS_PER_MINUTE, utc_day, window_start
 from smokesignal.operators.cleaning import (
+    READING_COLUMNS,
     reading_reject_counts,
+    rejected_readings,
     valid_reading_rows,
     valid_readings,
 )
@@ -84,6 +86,37 @@ GROUP BY reason
 """
 
 
+def readings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered reading row that fails validation, with its reason."""
+    raw = read_table(spark, base_dir, "readings")
+    return rejected_readings(raw).select(*READING_COLUMNS, "reason")
+
+
+READINGS_QUARANTINE_SQL = """
+SELECT seq, id, "timestamp", temperature,
+       CASE WHEN id IS NULL THEN 'null_id'
+            WHEN "timestamp" IS NULL THEN 'null_timestamp'
+            WHEN temperature IS NULL THEN 'null_temperature'
+            ELSE 'nan_temperature' END AS reason
+FROM readings
+WHERE id IS NULL OR "timestamp" IS NULL OR temperature IS NULL OR isnan(temperature)
+"""
+
+
+def late_readings_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: late readings, and the largest and mean lateness in ms.
+
+    A summary of the late-reading audit that shows which gateways deliver
+    out of order and by how much.
+    """
+    late = late_readings_audit(spark, base_dir)
+    return late.groupBy("id").agg(
+        F.count("*").alias("late_readings"),
+        F.max("lateness_ms").alias("max_lateness_ms"),
+        F.avg("lateness_ms").alias("avg_lateness_ms"),
+    )
+
+
 # ---------------------------------------------------------- projections
 
 
@@ -412,3 +445,11 @@ FROM (
   FROM ({VALID_READINGS_SQL}))
 WHERE seen - "timestamp" > 5000
 """
+
+
+LATE_READINGS_PER_SENSOR_SQL = f"""
+SELECT id, count(*)::BIGINT AS late_readings, max(lateness_ms) AS max_lateness_ms,
+       avg(lateness_ms) AS avg_lateness_ms
+FROM ({LATE_READINGS_AUDIT_SQL})
+GROUP BY id
+"""

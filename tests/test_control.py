@@ -18,6 +18,8 @@ CASES = [
     ("gate_open_periods", control.GATE_OPEN_PERIODS_SQL),
     ("gated_avg_temperature_per_minute", control.GATED_AVG_TEMPERATURE_PER_MINUTE_SQL),
     ("literal_switch_gate", control.LITERAL_SWITCH_GATE_SQL),
+    ("smoke_levels_quarantine", control.SMOKE_LEVELS_QUARANTINE_SQL),
+    ("gate_switches_quarantine", control.GATE_SWITCHES_QUARANTINE_SQL),
 ]
 
 

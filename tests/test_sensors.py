@@ -22,6 +22,8 @@ CASES = [
     ("hottest_reading_so_far", sensors.HOTTEST_READING_SO_FAR_SQL),
     ("hottest_reading_per_sensor", sensors.HOTTEST_READING_PER_SENSOR_SQL),
     ("late_readings_audit", sensors.LATE_READINGS_AUDIT_SQL),
+    ("readings_quarantine", sensors.READINGS_QUARANTINE_SQL),
+    ("late_readings_per_sensor", sensors.LATE_READINGS_PER_SENSOR_SQL),
 ]
 
 
