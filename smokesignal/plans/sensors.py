@@ -167,6 +167,16 @@ def sensor_id_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SENSOR_ID_TOKENS_SQL = f"""
+WITH t AS (
+  SELECT seq, CASE WHEN id = '' THEN ['']
+                   WHEN regexp_replace(id, '_+$', '') = '' THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(id, '_+$', ''), '_') END AS toks
+  FROM ({VALID_READINGS_SQL}) WHERE temperature >= 25.0)
+SELECT seq, (i - 1)::INTEGER AS pos, toks[i] AS token FROM t, range(1, len(toks) + 1) r(i)
+"""
+
+
 # --------------------------------------------------------------- windows
 
 

@@ -14,11 +14,14 @@ import os
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
-from smokesignal.plans import rolling, sensors, streams, words
+from smokesignal.plans import control, rolling, sensors, streams, words
+from smokesignal.sources.tables import SCHEMAS
+from smokesignal.streaming import control as control_streams
 from smokesignal.streaming import sensors as sensor_streams
 from smokesignal.streaming import stateful
 from smokesignal.streaming import words as word_streams
@@ -259,3 +262,48 @@ def test_word_count_text_sink(spark, small_dir, scratch):
     got = {line for line in got if not line.startswith(f"WordWithCount({SENTINEL},")}
     want = {r.line for r in words.windowed_word_count_lines(spark, small_dir).collect()}
     assert got == want
+
+
+def stage_by_time(table: pa.Table, folder: str, cuts: list[int], time_col: str = "timestamp") -> None:
+    """Write rows of each time range ``[cuts[i], cuts[i+1])`` as file ``i``."""
+    os.makedirs(folder, exist_ok=True)
+    table = table.filter(pc.is_valid(table[time_col]))
+    bounds = [-(1 << 62), *cuts, 1 << 62]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = table.filter(pc.and_(pc.greater_equal(table[time_col], lo), pc.less(table[time_col], hi)))
+        pq.write_table(part, os.path.join(folder, f"part-{i:03d}.parquet"))
+
+
+def two_streams(spark, small_dir, scratch, control_table):
+    readings = read_arrow(small_dir, "readings")
+    ts = sorted(t for t in readings["timestamp"].to_pylist() if t is not None)
+    cuts = [ts[len(ts) // 3], ts[2 * len(ts) // 3]]
+    rsrc, csrc = os.path.join(scratch, "r"), os.path.join(scratch, "c")
+    stage_by_time(readings, rsrc, cuts)
+    last = ts[-1]
+    pq.write_table(
+        pa.table({"seq": [1 << 60], "id": [SENTINEL], "timestamp": [last + 3_600_000], "temperature": [0.0]},
+                 schema=readings.schema),
+        os.path.join(rsrc, "part-999.parquet"),
+    )
+    stage_by_time(read_arrow(small_dir, control_table), csrc, cuts)
+    r = spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", 1).parquet(rsrc)
+    c = spark.readStream.schema(SCHEMAS[control_table]).option("maxFilesPerTrigger", 1).parquet(csrc)
+    return r, c
+
+
+def test_gated_readings_stream(spark, small_dir, scratch):
+    r, c = two_streams(spark, small_dir, scratch, "gate_switches")
+    paths = StreamPaths.under(os.path.join(scratch, "gate"))
+    run_to_end(start(file_writer(control_streams.gated_readings_stream(r, c), "parquet", paths.output), paths))
+    got = spark.read.parquet(paths.output)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(control.gated_readings(spark, small_dir)))
+
+
+def test_fire_alerts_stream(spark, small_dir, scratch):
+    r, c = two_streams(spark, small_dir, scratch, "smoke_levels")
+    paths = StreamPaths.under(os.path.join(scratch, "alerts"))
+    alerts = control_streams.fire_alerts_stream(r, c, shards=4)
+    run_to_end(start(file_writer(alerts, "parquet", paths.output), paths))
+    got = spark.read.parquet(paths.output)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(control.fire_alerts(spark, small_dir)))
