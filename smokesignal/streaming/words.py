@@ -142,6 +142,33 @@ def sliding_word_count_stream(
     return sliding_counts_stream(token_stream(timed))
 
 
+def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str = "word") -> DataFrame:
+    """Occurrences per item and event-time session; each session emitted once.
+
+    A session closes when the watermark passes its last event plus the gap.
+    """
+    counted = items.groupBy(F.session_window("event_time", gap).alias("s"), F.col(item)).agg(
+        F.count("*").alias("count")
+    )
+    return counted.select(
+        F.col(item).alias("word"),
+        F.unix_millis(F.col("s.start")).alias("session_start"),
+        F.unix_millis(F.col("s.end")).alias("session_end"),
+        "count",
+    )
+
+
+def stamp_processing_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
+    """Use the micro-batch's wall-clock time as the time of every row.
+
+    All rows of one micro-batch share the time, so processing-time windows
+    and sessions follow arrival rather than the data.  Ingestion time is the
+    same idea with the source's own stamp, such as a Kafka record timestamp
+    or ``_metadata.file_modification_time`` of a file source.
+    """
+    return stream.withColumn(name, F.current_timestamp())
+
+
 def word_count_line(word: str | Column = "word", count: str | Column = "count") -> Column:
     """``WordWithCount(word,count)``, the text line a count sink writes."""
     w = F.col(word) if isinstance(word, str) else word

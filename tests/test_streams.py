@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import duckdb
 import pyarrow as pa
@@ -307,3 +308,53 @@ def test_fire_alerts_stream(spark, small_dir, scratch):
     run_to_end(start(file_writer(alerts, "parquet", paths.output), paths))
     got = spark.read.parquet(paths.output)
     assert_same_rows(rows_of_spark(got), rows_of_spark(control.fire_alerts(spark, small_dir)))
+
+
+def test_session_and_count_window_streams(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage_messages(small_dir, src)
+    records = word_streams.table_topic_stream(spark, src, max_files_per_trigger=1)
+    timed = word_streams.with_event_time(records).dropDuplicates(
+        ["topic", "kafka_partition", "topic_offset", "event_time"])
+    sessions = word_streams.session_counts_stream(word_streams.token_stream(timed))
+    paths = StreamPaths.under(os.path.join(scratch, "sessions"))
+    run_to_end(start(file_writer(sessions, "parquet", paths.output), paths))
+    got = spark.read.parquet(paths.output).where(F.col("word") != SENTINEL)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(words.word_sessions(spark, small_dir)))
+
+    records = word_streams.distinct_records_stream(
+        word_streams.table_topic_stream(spark, src, max_files_per_trigger=1))
+    occ = records.select(
+        "topic", "kafka_partition", "topic_offset", word_streams.epoch_ms("ts").alias("time_ms"),
+        F.posexplode(raw_tokens("value")).alias("pos", "word"),
+    )
+    paths = StreamPaths.under(os.path.join(scratch, "countwin"))
+    run_to_end(start(file_writer(stateful.count_windows_stream(occ), "parquet", paths.output), paths))
+    got = spark.read.parquet(paths.output).where(F.col("word") != SENTINEL)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(words.word_count_windows(spark, small_dir)))
+
+
+def test_processing_time_windows_count_every_token(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage(read_arrow(small_dir, "messages"), src, 2, ["ts"])
+    records = word_streams.table_topic_stream(spark, src, max_files_per_trigger=1)
+    tokens = word_streams.token_stream(word_streams.stamp_processing_time(records))
+    paths = StreamPaths.under(os.path.join(scratch, "ptime"))
+    query = start(
+        file_writer(stateful.processing_time_tumbling_counts(tokens, 1000), "parquet", paths.output),
+        paths, available_now=False, interval="500 milliseconds",
+    )
+    expected = spark.read.parquet(src).select(F.explode(raw_tokens("value"))).count()
+    deadline = time.time() + 120
+    total = 0
+    while time.time() < deadline:
+        time.sleep(3)
+        if os.path.exists(paths.output):
+            try:
+                total = spark.read.parquet(paths.output).agg(F.sum("count")).first()[0] or 0
+            except Exception:
+                total = 0
+        if total >= expected:
+            break
+    query.stop()
+    assert total == expected
