@@ -148,8 +148,13 @@ def running_aggregates(
     summary_aggs = [_summary_expr(a, order_cols).alias(f"__s_{a.name}") for a in aggs]
     salted = salt_by is not None
     if salted:
-        summary_aggs.append(F.count_if(~contributes).alias(_ROWS))
-    summary = d.groupBy(*part).agg(*summary_aggs)
+        # Only the few contributing rows go through the state aggregate; the
+        # other rows are merely counted per chunk, to size the salt groups.
+        state = d.where(contributes).groupBy(*part).agg(*summary_aggs)
+        sizes = d.where(~contributes).groupBy(*part).agg(F.count("*").alias(_ROWS))
+        summary = state.join(sizes, part, "full_outer").fillna(0, subset=[_ROWS])
+    else:
+        summary = d.groupBy(*part).agg(*summary_aggs)
 
     by_key = Window.partitionBy(*key_names) if key_names else Window.partitionBy()
     earlier = by_key.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -171,13 +176,12 @@ def running_aggregates(
     joined = d.join(carry, part, "inner")
     window_part = list(part)
     if salted:
-        own = joined.where(~contributes).withColumn(
-            _SALT, F.pmod(salt_by, F.col(_SALTS)).cast("int")
+        # a row that reads the state goes to one salt group; a contributing
+        # row is copied to every salt group of its chunk
+        groups = F.when(contributes, F.sequence(F.lit(0), F.col(_SALTS) - 1)).otherwise(
+            F.array(F.pmod(salt_by, F.col(_SALTS)).cast("int"))
         )
-        copies = joined.where(contributes).withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-        )
-        joined = own.unionByName(copies)
+        joined = joined.withColumn(_SALT, F.explode(groups))
         window_part.append(_SALT)
 
     base = Window.partitionBy(*window_part).orderBy(*order_cols)
