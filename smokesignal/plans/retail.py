@@ -413,9 +413,13 @@ GROUP BY p.partition
 def retail_sorted_partitions(
     spark: SparkSession, base_dir: str, n: int = 5, sort_by: list[str] | None = None
 ) -> DataFrame:
-    """Good pairs in ``n`` partitions, each sorted by quantity; ``pos`` numbers them."""
+    """Good pairs in ``n`` partitions, each sorted by quantity; ``pos`` numbers them.
+
+    ``line_id`` breaks ties, so a recomputed partition numbers its rows the
+    same way.
+    """
     laid = layout.rebalance(good_pairs(spark, base_dir), n)
-    ordered = layout.sort_partitions(laid, *(sort_by or ["quantity"]))
+    ordered = layout.sort_partitions(laid, *(sort_by or ["quantity"]), "line_id")
     return layout.number_within_partitions(layout.with_partition(ordered))
 
 

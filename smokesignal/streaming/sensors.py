@@ -1,7 +1,8 @@
 """Sensor streams: windowed averages, de-duplication and keyed upserts.
 
-The batch jobs in ``smokesignal.plans`` give the reference result; these
-jobs compute the same results incrementally from a stream of reading files.
+The batch jobs in ``smokesignal.plans`` compute each result over a whole
+table; these jobs compute the same results incrementally from a stream of
+reading files.
 
 * ``average_temperature_stream``: the flagship.  Event time with 5 s of
   disorder allowed, redelivered copies dropped with bounded state, and one
