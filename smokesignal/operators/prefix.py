@@ -213,3 +213,34 @@ def range_chunk(col: str | Column, bounds: Column, chunks: int) -> Column:
     lo = bounds["lo"].cast("decimal(38,0)")
     span = bounds["hi"].cast("decimal(38,0)") - lo + F.lit(1)
     return F.floor((c - lo) * F.lit(chunks) / span).cast("bigint")
+
+
+def number_merged_intervals(
+    df: DataFrame,
+    keys: list[str],
+    start: str,
+    end: Column,
+    order: list[str],
+    chunk: Column,
+    name: str = "merged",
+) -> DataFrame:
+    """Number the maximal merged intervals of each key; adds column ``name``.
+
+    Every row is an interval ``[start, end]``; intervals that overlap or
+    touch belong to one merged interval.  A row starts a new one when it
+    begins after the furthest end of all rows before it in ``order`` (which
+    must be total and begin with ``start``); a running count of such rows
+    numbers them.  Both steps are chunked running aggregates.
+    """
+    reach = running_aggregates(
+        df, keys, order, chunk, [Running("__reach", "max", end, include_current=False)]
+    )
+    fresh = F.when(F.col("__reach").isNull() | (F.col(start) > F.col("__reach")), 1).otherwise(0)
+    numbered = running_aggregates(
+        reach.withColumn("__fresh", fresh),
+        keys,
+        order,
+        chunk,
+        [Running(name, "sum", F.col("__fresh"))],
+    )
+    return numbered.drop("__reach", "__fresh")

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smokesignal.functions.time import (
-    event_time,
+    MS_PER_HOUR,
     sliding_window_starts,
     window_end,
     window_start,
 )
 from smokesignal.functions.util import as_col
-from smokesignal.operators.prefix import Running, running_aggregates
+from smokesignal.operators.prefix import Running, number_merged_intervals, running_aggregates
 
 
 def celsius(fahrenheit: str | Column) -> Column:
@@ -119,25 +119,34 @@ def session_aggregate(
     time_col: str,
     gap_ms: int,
     aggs: list[Column],
+    tiebreak: list[str],
+    chunk_ms: int = MS_PER_HOUR,
 ) -> DataFrame:
     """Aggregate per key and event-time session.
 
     A session is a maximal run of a key's events in which consecutive events
     are at most ``gap_ms`` apart; it ends ``gap_ms`` after its last event.
-    Spark's ``session_window`` merges sessions partially inside each map task
-    before the shuffle, so a busy key sends its local sessions rather than
-    its events.  Adds ``session_start`` and ``session_end`` in epoch ms.
+    Each event opens ``[t, t + gap_ms]`` and sessions are the merged
+    intervals, found by two chunked running aggregates (furthest reach so
+    far, then a running session number) instead of sorting all of a key's
+    events in one task.  ``tiebreak`` must make (time, tiebreak) a total
+    order.  Adds ``session_start`` and ``session_end`` in epoch ms.
     """
-    ts = event_time(time_col)
-    session = F.session_window(ts, f"{gap_ms} milliseconds")
-    grouped = df.groupBy(*keys, session.alias("__s")).agg(*aggs)
-    agg_names = [c for c in grouped.columns if c not in (*keys, "__s")]
-    return grouped.select(
-        *keys,
-        F.unix_millis(F.col("__s.start")).alias("session_start"),
-        F.unix_millis(F.col("__s.end")).alias("session_end"),
-        *agg_names,
+    numbered = number_merged_intervals(
+        df,
+        keys,
+        time_col,
+        F.col(time_col) + F.lit(gap_ms),
+        [time_col, *tiebreak],
+        window_start(time_col, chunk_ms),
+        "__session",
+    )
+    grouped = numbered.groupBy(*keys, "__session").agg(
+        F.min(time_col).alias("session_start"),
+        (F.max(time_col) + F.lit(gap_ms)).alias("session_end"),
+        *aggs,
     )
+    return grouped.drop("__session")
 
 
 def count_windows(

@@ -282,6 +282,7 @@ def sensor_activity_sessions(
         "timestamp",
         gap_ms,
         [F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature")],
+        tiebreak=["seq"],
     )
 
 

@@ -34,6 +34,8 @@ from smokesignal.sources.tables import read_table
 
 WINDOW_MS = 5_000
 SLIDE_MS = 1_000
+# Position of a token occurrence among all records: makes time order total.
+OCCURRENCE_ORDER = ["topic", "kafka_partition", "topic_offset", "pos"]
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,7 +243,9 @@ FROM ({SLIDING_WORD_COUNT_SQL})
 def word_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) -> DataFrame:
     """Per raw token, sessions of occurrences split by more than ``gap_ms``."""
     occ = token_occurrences(messages(spark, base_dir))
-    return session_aggregate(occ, ["word"], "time_ms", gap_ms, [F.count("*").alias("count")])
+    return session_aggregate(
+        occ, ["word"], "time_ms", gap_ms, [F.count("*").alias("count")], tiebreak=OCCURRENCE_ORDER
+    )
 
 
 def _sessions_sql(gap: int) -> str:
@@ -283,7 +287,7 @@ def word_count_windows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
     return count_windows(
         occ,
         ["word"],
-        ["time_ms", "topic", "kafka_partition", "topic_offset", "pos"],
+        ["time_ms", *OCCURRENCE_ORDER],
         window_start("time_ms", MS_PER_MINUTE),
         n,
         "time_ms",
