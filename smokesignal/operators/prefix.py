@@ -202,7 +202,7 @@ def running_aggregates(
     return out.drop(*helper)
 
 
-def range_chunk(col: str | Column, bounds: Column, chunks: int) -> Column:
+def range_chunk(col: str | Column, bounds: Column, chunks: int | Column) -> Column:
     """Chunk number in ``[0, chunks)`` of a value within ``[lo, hi]``.
 
     ``bounds`` is a struct column with fields ``lo`` and ``hi``, usually a
@@ -210,9 +210,10 @@ def range_chunk(col: str | Column, bounds: Column, chunks: int) -> Column:
     large ``bigint`` values cannot overflow.
     """
     c = as_col(col).cast("decimal(38,0)")
+    n = chunks if isinstance(chunks, Column) else F.lit(chunks)
     lo = bounds["lo"].cast("decimal(38,0)")
     span = bounds["hi"].cast("decimal(38,0)") - lo + F.lit(1)
-    return F.floor((c - lo) * F.lit(chunks) / span).cast("bigint")
+    return F.floor((c - lo) * n / span).cast("bigint")
 
 
 def number_merged_intervals(

@@ -23,7 +23,7 @@ from smokesignal.operators.cleaning import (
     valid_reading_rows,
     valid_readings,
 )
-from smokesignal.operators.prefix import Running, running_aggregates
+from smokesignal.operators.prefix import Running, range_chunk, running_aggregates
 from smokesignal.operators.windows import (
     celsius,
     custom_window_aggregate,
@@ -427,9 +427,7 @@ def late_readings(
         n_chunks = F.greatest(F.lit(1), F.ceil(stats["n"] / F.lit(1_000_000)))
     else:
         n_chunks = F.lit(chunks)
-    lo = stats["lo"].cast("decimal(38,0)")
-    span = stats["hi"].cast("decimal(38,0)") - lo + F.lit(1)
-    chunk = F.floor((F.col("seq").cast("decimal(38,0)") - lo) * n_chunks / span).cast("bigint")
+    chunk = range_chunk("seq", stats, n_chunks)
     ran = running_aggregates(
         readings,
         None,

@@ -32,3 +32,13 @@ CASES = [
 def test_sensor_job_matches_sql(spark, table_dir, name, sql):
     df = getattr(sensors, name)(spark, table_dir)
     assert_matches_sql(df, table_dir, sql)
+
+
+def test_many_chunks_give_the_same_result(spark, table_dir):
+    rows = sensors.reading_rows(spark, table_dir)
+    assert_matches_sql(
+        sensors.late_readings(rows, chunks=13), table_dir, sensors.LATE_READINGS_AUDIT_SQL
+    )
+    assert_matches_sql(
+        sensors.hottest_so_far(rows, chunk_ms=2_000), table_dir, sensors.HOTTEST_READING_SO_FAR_SQL
+    )
