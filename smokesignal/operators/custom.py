@@ -10,6 +10,7 @@ with Python in Arrow batches (``pandas_udf``, ``mapInPandas``,
 * ``flat_map``: a table function emitting any number of rows per input row.
 * ``reduce_groups``: a pairwise reduce per key, folded in a given order.
 * ``process_groups``: a whole-group function returning any rows.
+* ``cogroup``: a function of both inputs' rows for each key.
 * ``process_windows``: a function that sees a key, a window's bounds and
   all its rows.
 * ``map_partitions``: a whole-partition iterator transform.
@@ -86,6 +87,22 @@ def process_groups(
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
+def cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``fn(left_rows, right_rows)`` on both sides' groups of each key.
+
+    A key present on only one side gets an empty frame for the other.  When
+    the per-side work is an aggregate, aggregate each side and use a full
+    outer join instead: it combines partially before the shuffle.
+    """
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+
+
 def process_windows(
     df: DataFrame,
     keys: list[str],

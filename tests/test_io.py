@@ -124,3 +124,55 @@ def test_user_function_hooks_equal_builtins(spark, small_dir):
     windows = custom.process_windows(readings, ["id"], "timestamp", 1000, average,
                                      "id STRING, timestamp BIGINT, temperature DOUBLE")
     assert_same_rows(rows_of_spark(windows), rows_of_spark(sensors.avg_temperature_per_second(spark, small_dir)))
+
+
+def test_cogroup_hook_equals_outer_join(spark, small_dir):
+    pops = states.populations(spark, small_dir)
+    rates = states.tax_rates(spark, small_dir)
+
+    def both(p: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        state = p.state.iloc[0] if len(p) else t.state.iloc[0]
+        return pd.DataFrame([{
+            "state": state, "population_rows": len(p), "tax_rows": len(t),
+            "total_population": int(p.population.sum()) if len(p) else None,
+            "max_tax_rate": float(t.tax_rate.max()) if len(t) else None,
+        }])
+
+    got = custom.cogroup(pops, rates, ["state"], both,
+                         "state STRING, population_rows BIGINT, tax_rows BIGINT, "
+                         "total_population BIGINT, max_tax_rate FLOAT")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(states.population_tax_cogroup(spark, small_dir)))
+
+
+def test_typed_csv_scan_equals_python_csv(spark, table_dir):
+    import datetime as dt
+    import re
+
+    lines = spark.read.parquet(os.path.join(table_dir, "retail_lines.parquet")).collect()
+    def trim(v):
+        return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", v)
+
+    want = {}
+    for r in lines:
+        if r.value.startswith("InvoiceNo") or r.value == "":
+            continue
+        fields = next(csv.reader([r.value], quotechar='"', doublequote=True))
+        if len(fields) != 8:
+            continue
+        q, price, when, cust = trim(fields[3]), trim(fields[5]), trim(fields[4]), trim(fields[6])
+        if not re.fullmatch(r"[+-]?[0-9]+", q) or not -2**31 <= int(q) < 2**31:
+            continue
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", price):
+            continue
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}", when):
+            continue
+        try:
+            t = dt.datetime.strptime(when, "%Y-%m-%d %H:%M")
+        except ValueError:
+            continue
+        if cust and (not re.fullmatch(r"[+-]?[0-9]+", cust) or not -2**31 <= int(cust) < 2**31):
+            continue
+        want[r.line_id] = (fields[0], fields[1], fields[2], int(q), t, float(price),
+                           int(cust) if cust else None, fields[7] or None)
+    got = {r.line_id: tuple(r)[1:] for r in retail.retail_typed_csv_scan(spark, table_dir).collect()}
+    assert got == want
