@@ -358,3 +358,13 @@ def test_processing_time_windows_count_every_token(spark, small_dir, scratch):
             break
     query.stop()
     assert total == expected
+
+
+def test_rolling_concat_stream(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage(read_arrow(small_dir, "word_lists"), src, 3, ["seq"])
+    raw = spark.readStream.schema(SCHEMAS["word_lists"]).option("maxFilesPerTrigger", 1).parquet(src)
+    paths = StreamPaths.under(os.path.join(scratch, "concat"))
+    run_to_end(start(file_writer(stateful.rolling_concat_stream(raw), "parquet", paths.output), paths))
+    got = spark.read.parquet(paths.output)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(rolling.rolling_word_lists(spark, small_dir)))
