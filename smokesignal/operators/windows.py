@@ -31,6 +31,31 @@ def celsius(fahrenheit: str | Column) -> Column:
     return (as_col(fahrenheit) - F.lit(32.0)) * (F.lit(5.0) / F.lit(9.0))
 
 
+# Windows up to this long hold a bounded slice of one key's data, so rows can
+# be hash-partitioned by (key, window) without a hot group swamping a task.
+FINE_WINDOW_MS = 60_000
+
+
+def in_windows(
+    df: DataFrame, keys: list[str], start: Column, fine: bool, deduplicate: bool
+) -> DataFrame:
+    """``df`` with its window start as ``__start``, copies dropped if asked.
+
+    Redelivered copies are identical rows, so they fall in the same window.
+    For fine windows the rows are hash-partitioned once by (keys, window):
+    the copies are dropped and every later aggregate per (keys, window, ...)
+    runs in that same partitioning, with no further shuffle.  For long
+    windows the copies are dropped by a distinct of their own, and the
+    aggregates keep their map-side partial step, which a hot key needs.
+    """
+    framed = df.withColumn("__start", start)
+    if not deduplicate:
+        return framed
+    if fine:
+        return framed.repartition(*keys, "__start").distinct()
+    return framed.distinct()
+
+
 def tumbling_aggregate(
     df: DataFrame,
     keys: list[str],
@@ -39,14 +64,19 @@ def tumbling_aggregate(
     aggs: list[Column],
     start_name: str | None = "window_start",
     end_name: str | None = "window_end",
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Aggregate rows per key and epoch-aligned tumbling window.
 
     The window bounds are added as ``start_name`` and ``end_name`` (either may
-    be None to leave it out).  Empty windows give no row.
+    be None to leave it out).  Empty windows give no row.  With
+    ``deduplicate`` the input may hold redelivered copies (identical rows),
+    which count once.
     """
-    start = window_start(time_col, size_ms)
-    grouped = df.groupBy(*keys, start.alias("__start")).agg(*aggs)
+    framed = in_windows(
+        df, keys, window_start(time_col, size_ms), size_ms <= FINE_WINDOW_MS, deduplicate
+    )
+    grouped = framed.groupBy(*keys, "__start").agg(*aggs)
     cols = [*keys]
     if start_name:
         cols.append(F.col("__start").alias(start_name))
@@ -88,17 +118,21 @@ def custom_window_aggregate(
     keys: list[str],
     windows: Column,
     aggs: list[Column],
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Aggregate per key and caller-assigned windows.
 
     ``windows`` is an ``array<struct<start: bigint, end: bigint>>`` column that
     lists every window a row belongs to, so any assignment rule that can be
-    written as a column expression is supported.
+    written as a column expression is supported.  With ``deduplicate``,
+    redelivered copies count once; the rule's windows should then be short,
+    as rows are partitioned by (keys, window).
     """
     exploded = df.withColumn("__w", F.explode(windows))
-    return exploded.groupBy(
+    framed = in_windows(exploded, keys, F.col("__w.start"), True, deduplicate)
+    return framed.groupBy(
         *keys,
-        F.col("__w.start").alias("window_start"),
+        F.col("__start").alias("window_start"),
         F.col("__w.end").alias("window_end"),
     ).agg(*aggs)
 
@@ -185,6 +219,7 @@ def early_firing_counts(
     time_col: str,
     size_ms: int,
     interval_ms: int,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Counts per key and tumbling window, evaluated at every interval tick.
 
@@ -193,13 +228,17 @@ def early_firing_counts(
     is the number of the window's events before ``t`` and ``is_final`` marks
     ``t = e``.  This is the batch form of a window that fires early results
     on a timer and a final result at its end.  Work per window is bounded by
-    ``size_ms / interval_ms`` ticks.
+    ``size_ms / interval_ms`` ticks.  With ``deduplicate`` redelivered copies
+    count once; for windows up to a minute all three aggregation steps then
+    share one shuffle.
     """
     if size_ms % interval_ms:
         raise ValueError("the interval must divide the window size")
-    start = window_start(time_col, size_ms)
+    framed = in_windows(
+        df, keys, window_start(time_col, size_ms), size_ms <= FINE_WINDOW_MS, deduplicate
+    ).withColumnRenamed("__start", "__ws")
     tick_end = window_end(time_col, interval_ms)
-    per_tick = df.groupBy(*keys, start.alias("__ws"), tick_end.alias("__te")).agg(
+    per_tick = framed.groupBy(*keys, "__ws", tick_end.alias("__te")).agg(
         F.count("*").alias("__n"), F.min(time_col).alias("__f")
     )
     per_window = per_tick.groupBy(*keys, "__ws").agg(

@@ -180,11 +180,14 @@ SELECT seq, (i - 1)::INTEGER AS pos, toks[i] AS token FROM t, range(1, len(toks)
 # --------------------------------------------------------------- windows
 
 
-def avg_celsius_per_window(readings: DataFrame, size_ms: int) -> DataFrame:
+def avg_celsius_per_window(
+    readings: DataFrame, size_ms: int, deduplicate: bool = False
+) -> DataFrame:
     """Mean Celsius per sensor and tumbling window, stamped with the window end.
 
-    Readings are converted before averaging.  Output: id, timestamp (window
-    end, epoch ms), temperature.
+    Readings are converted before averaging.  With ``deduplicate`` the input
+    may hold redelivered copies, which count once.  Output: id, timestamp
+    (window end, epoch ms), temperature.
     """
     return tumbling_aggregate(
         readings,
@@ -194,6 +197,7 @@ def avg_celsius_per_window(readings: DataFrame, size_ms: int) -> DataFrame:
         [F.avg(celsius("temperature")).alias("temperature")],
         start_name=None,
         end_name="timestamp",
+        deduplicate=deduplicate,
     )
 
 
@@ -204,7 +208,7 @@ def avg_temperature_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     ``smokesignal.streaming.sensors`` may leave out readings that arrive
     more than five seconds behind the event time already seen.
     """
-    return avg_celsius_per_window(clean_readings(spark, base_dir), 1_000)
+    return avg_celsius_per_window(reading_rows(spark, base_dir), 1_000, deduplicate=True)
 
 
 AVG_TEMPERATURE_PER_SECOND_SQL = f"""
@@ -217,7 +221,7 @@ GROUP BY ALL
 
 def avg_temperature_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean Celsius per sensor per UTC day, stamped with the day's end."""
-    return avg_celsius_per_window(clean_readings(spark, base_dir), MS_PER_DAY)
+    return avg_celsius_per_window(reading_rows(spark, base_dir), MS_PER_DAY, deduplicate=True)
 
 
 AVG_TEMPERATURE_PER_DAY_SQL = f"""
@@ -233,10 +237,11 @@ def readings_30s_window_counts(
 ) -> DataFrame:
     """Valid readings per sensor and window assigned by a tumbling window rule."""
     return custom_window_aggregate(
-        clean_readings(spark, base_dir),
+        reading_rows(spark, base_dir),
         ["id"],
         tumbling_window_rule("timestamp", size_ms),
         [F.count("*").alias("count")],
+        deduplicate=True,
     )
 
 
@@ -251,7 +256,9 @@ GROUP BY ALL
 
 def early_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per sensor and 30 s window at every second, and a final count."""
-    return early_firing_counts(clean_readings(spark, base_dir), ["id"], "timestamp", 30_000, 1_000)
+    return early_firing_counts(
+        reading_rows(spark, base_dir), ["id"], "timestamp", 30_000, 1_000, deduplicate=True
+    )
 
 
 EARLY_WINDOW_COUNTS_SQL = f"""
