@@ -109,16 +109,20 @@ def running_aggregates(
     df: DataFrame,
     keys: str | list[str] | None,
     order,
-    chunk: Column,
+    chunk: Column | str,
     aggs: list[Running],
     contributes: Column | None = None,
     salt_by: Column | None = None,
     target_rows_per_task: int = 2_000_000,
     distinct_by: str | None = None,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, chunk by chunk.
 
-    ``chunk`` must never decrease along ``order`` within a key.  Keys must not
+    ``chunk`` must never decrease along ``order`` within a key; it is an
+    expression, or the name of a chunk column kept by an earlier call
+    (``keep_chunk``), in which case the rows are already partitioned by
+    (key, chunk) and the windowed pass needs no new shuffle.  Keys must not
     be null.  Without ``contributes`` every row feeds every aggregate.  With
     it, only rows where it is true feed them (the aggregate expressions should
     be null elsewhere), and the other rows are spread over salt groups by
@@ -142,8 +146,13 @@ def running_aggregates(
 
     key_names = [keys] if isinstance(keys, str) else list(keys or [])
     order_cols = as_cols(order)
-    d = df.withColumn(_CHUNK, chunk)
-    part = [*key_names, _CHUNK]
+    if isinstance(chunk, str):
+        chunk_name = chunk
+        d = df
+    else:
+        chunk_name = _CHUNK
+        d = df.withColumn(_CHUNK, chunk)
+    part = [*key_names, chunk_name]
 
     summary_aggs = [_summary_expr(a, order_cols).alias(f"__s_{a.name}") for a in aggs]
     salted = salt_by is not None
@@ -157,8 +166,8 @@ def running_aggregates(
         summary = d.groupBy(*part).agg(*summary_aggs)
 
     by_key = Window.partitionBy(*key_names) if key_names else Window.partitionBy()
-    earlier = by_key.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_key.orderBy(_CHUNK).rowsBetween(
+    earlier = by_key.orderBy(chunk_name).rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_key.orderBy(chunk_name).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     carry_cols = [
@@ -196,7 +205,9 @@ def running_aggregates(
     if salted:
         # each contributing row was copied to every salt group; keep one copy
         out = out.where(~contributes | (F.col(_SALT) == 0))
-    helper = [_CHUNK, *(f"__c_{a.name}" for a in aggs)]
+    helper = [f"__c_{a.name}" for a in aggs]
+    if not keep_chunk and not isinstance(chunk, str):
+        helper.append(_CHUNK)
     if salted:
         helper += [_SALT, _SALTS]
     return out.drop(*helper)
@@ -234,14 +245,19 @@ def number_merged_intervals(
     numbers them.  Both steps are chunked running aggregates.
     """
     reach = running_aggregates(
-        df, keys, order, chunk, [Running("__reach", "max", end, include_current=False)]
+        df,
+        keys,
+        order,
+        chunk,
+        [Running("__reach", "max", end, include_current=False)],
+        keep_chunk=True,
     )
     fresh = F.when(F.col("__reach").isNull() | (F.col(start) > F.col("__reach")), 1).otherwise(0)
     numbered = running_aggregates(
         reach.withColumn("__fresh", fresh),
         keys,
         order,
-        chunk,
+        _CHUNK,
         [Running(name, "sum", F.col("__fresh"))],
     )
-    return numbered.drop("__reach", "__fresh")
+    return numbered.drop("__reach", "__fresh", _CHUNK)
