@@ -13,7 +13,7 @@ The streaming forms of these windows live in ``smokesignal.streaming``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smokesignal.functions.time import (
@@ -23,7 +23,7 @@ from smokesignal.functions.time import (
     window_start,
 )
 from smokesignal.functions.util import as_col
-from smokesignal.operators.prefix import Running, number_merged_intervals, running_aggregates
+from smokesignal.operators.prefix import Running, running_aggregates
 
 
 def celsius(fahrenheit: str | Column) -> Column:
@@ -152,35 +152,71 @@ def session_aggregate(
     keys: list[str],
     time_col: str,
     gap_ms: int,
-    aggs: list[Column],
     tiebreak: list[str],
+    sums: dict[str, Column] | None = None,
+    count_name: str = "count",
     chunk_ms: int = MS_PER_HOUR,
 ) -> DataFrame:
-    """Aggregate per key and event-time session.
+    """Count (and sum columns) per key and event-time session.
 
     A session is a maximal run of a key's events in which consecutive events
     are at most ``gap_ms`` apart; it ends ``gap_ms`` after its last event.
-    Each event opens ``[t, t + gap_ms]`` and sessions are the merged
-    intervals, found by two chunked running aggregates (furthest reach so
-    far, then a running session number) instead of sorting all of a key's
-    events in one task.  ``tiebreak`` must make (time, tiebreak) a total
-    order.  Adds ``session_start`` and ``session_end`` in epoch ms.
+    Spark's batch ``session_window`` sorts all of a key's events in one task,
+    so sessions are built here in steps that spread a busy key:
+
+    1. a chunked running maximum of ``t + gap_ms`` over earlier events marks
+       the events that start a session;
+    2. in the same (key, chunk) partitioning, each event takes the start of
+       the last session begun in its chunk, and events are pre-aggregated
+       into partial sessions without another shuffle; events before the
+       chunk's first session start continue a session from earlier chunks;
+    3. those continuations find their session through a per-chunk summary,
+       and partial sessions merge by session start.
+
+    ``tiebreak`` must make (time, tiebreak) a total order.  Returns the keys,
+    ``session_start``, ``session_end``, ``count_name`` and each of ``sums``.
     """
-    numbered = number_merged_intervals(
+    sums = sums or {}
+    order = [time_col, *tiebreak]
+    reach = running_aggregates(
         df,
         keys,
-        time_col,
-        F.col(time_col) + F.lit(gap_ms),
-        [time_col, *tiebreak],
+        order,
         window_start(time_col, chunk_ms),
-        "__session",
+        [Running("__reach", "max", F.col(time_col) + F.lit(gap_ms), include_current=False)],
+        keep_chunk=True,
+    )
+    chunk = "__chunk"
+    starts = F.when(
+        F.col("__reach").isNull() | (F.col(time_col) > F.col("__reach")), F.col(time_col)
+    )
+    in_chunk = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    grouped = numbered.groupBy(*keys, "__session").agg(
-        F.min(time_col).alias("session_start"),
-        (F.max(time_col) + F.lit(gap_ms)).alias("session_end"),
-        *aggs,
+    tagged = reach.withColumn("__local", F.max(starts).over(in_chunk))
+    partial = tagged.groupBy(*keys, chunk, "__local").agg(
+        F.count("*").alias("__n"),
+        F.max(time_col).alias("__last"),
+        *(F.sum(c).alias(f"__sum_{name}") for name, c in sums.items()),
+    )
+    # the session still open after each chunk: the latest start seen so far
+    opened = partial.groupBy(*keys, chunk).agg(F.max("__local").alias("__opened"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = opened.select(*keys, chunk, F.max("__opened").over(earlier).alias("__carried"))
+    resolved = partial.join(carried, [*keys, chunk], "inner").withColumn(
+        "__start", F.coalesce("__local", "__carried")
+    )
+    return resolved.groupBy(*keys, "__start").agg(
+        F.sum("__n").alias(count_name),
+        (F.max("__last") + F.lit(gap_ms)).alias("session_end"),
+        *(F.sum(f"__sum_{name}").alias(name) for name in sums),
+    ).select(
+        *keys,
+        F.col("__start").alias("session_start"),
+        "session_end",
+        count_name,
+        *sums,
     )
-    return grouped.drop("__session")
 
 
 def count_windows(

@@ -283,13 +283,21 @@ def sensor_activity_sessions(
     spark: SparkSession, base_dir: str, gap_ms: int = 10_000
 ) -> DataFrame:
     """Per sensor, sessions of readings split by more than ``gap_ms`` of silence."""
-    return session_aggregate(
+    sessions = session_aggregate(
         clean_readings(spark, base_dir),
         ["id"],
         "timestamp",
         gap_ms,
-        [F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature")],
         tiebreak=["seq"],
+        sums={"__total": F.col("temperature")},
+        count_name="readings",
+    )
+    return sessions.select(
+        "id",
+        "session_start",
+        "session_end",
+        "readings",
+        (F.col("__total") / F.col("readings")).alias("avg_temperature"),
     )
 
 

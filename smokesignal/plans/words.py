@@ -243,9 +243,7 @@ FROM ({SLIDING_WORD_COUNT_SQL})
 def word_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) -> DataFrame:
     """Per raw token, sessions of occurrences split by more than ``gap_ms``."""
     occ = token_occurrences(messages(spark, base_dir))
-    return session_aggregate(
-        occ, ["word"], "time_ms", gap_ms, [F.count("*").alias("count")], tiebreak=OCCURRENCE_ORDER
-    )
+    return session_aggregate(occ, ["word"], "time_ms", gap_ms, tiebreak=OCCURRENCE_ORDER)
 
 
 def _sessions_sql(gap: int) -> str:

@@ -59,3 +59,28 @@ def test_merge_intervals_equals_brute_force(spark, spans):
                 cur = [s, u, 1]
         want.append((key, *cur))
     assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 80), st.integers(0, 9)),
+                min_size=1, max_size=40), st.integers(1, 12))
+def test_sessions_equal_brute_force(spark, events, chunk_ms):
+    from smokesignal.operators.windows import session_aggregate
+
+    rows = [(i, k, t, v) for i, (k, t, v) in enumerate(events)]
+    df = spark.createDataFrame(rows, "tie BIGINT, word STRING, time_ms BIGINT, v BIGINT")
+    got = sorted(tuple(r) for r in session_aggregate(
+        df, ["word"], "time_ms", 5, ["tie"], sums={"total": F.col("v")}, chunk_ms=chunk_ms
+    ).collect())
+    want = []
+    for key in sorted({r[1] for r in rows}):
+        times = sorted((t, v) for _, k, t, v in rows if k == key)
+        start, last, n, total = None, None, 0, 0
+        for t, v in times:
+            if last is not None and t - last > 5:
+                want.append((key, start, last + 5, n, total))
+                start, n, total = None, 0, 0
+            start = t if start is None else start
+            last, n, total = t, n + 1, total + v
+        want.append((key, start, last + 5, n, total))
+    assert got == sorted(want)

@@ -52,7 +52,7 @@ def test_sliding_window_membership(spark):
 def test_sessions_merge_at_exact_gap(spark):
     df = timed_words(spark, [("a", 0), ("a", 10000), ("a", 21000), ("a", 21000)]).withColumn(
         "tie", F.monotonically_increasing_id())
-    got = session_aggregate(df, ["word"], "time_ms", 10000, [F.count("*").alias("n")], ["tie"], 7000)
+    got = session_aggregate(df, ["word"], "time_ms", 10000, ["tie"], count_name="n", chunk_ms=7000)
     assert sorted((r.session_start, r.session_end, r.n) for r in got.collect()) == [
         (0, 20000, 2), (21000, 31000, 2)
     ]
