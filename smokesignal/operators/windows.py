@@ -156,6 +156,7 @@ def session_aggregate(
     sums: dict[str, Column] | None = None,
     count_name: str = "count",
     chunk_ms: int = MS_PER_HOUR,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Count (and sum columns) per key and event-time session.
 
@@ -173,7 +174,10 @@ def session_aggregate(
     3. those continuations find their session through a per-chunk summary,
        and partial sessions merge by session start.
 
-    ``tiebreak`` must make (time, tiebreak) a total order.  Returns the keys,
+    ``tiebreak`` must make (time, tiebreak) a total order.  ``distinct_by``
+    names a column whose repeated values mark redelivered copies (identical
+    rows); they are dropped inside the first windowed pass, so the input
+    needs no de-duplicating shuffle of its own.  Returns the keys,
     ``session_start``, ``session_end``, ``count_name`` and each of ``sums``.
     """
     sums = sums or {}
@@ -185,6 +189,7 @@ def session_aggregate(
         window_start(time_col, chunk_ms),
         [Running("__reach", "max", F.col(time_col) + F.lit(gap_ms), include_current=False)],
         keep_chunk=True,
+        distinct_by=distinct_by,
     )
     chunk = "__chunk"
     starts = F.when(

@@ -284,13 +284,14 @@ def sensor_activity_sessions(
 ) -> DataFrame:
     """Per sensor, sessions of readings split by more than ``gap_ms`` of silence."""
     sessions = session_aggregate(
-        clean_readings(spark, base_dir),
+        reading_rows(spark, base_dir),
         ["id"],
         "timestamp",
         gap_ms,
         tiebreak=["seq"],
         sums={"__total": F.col("temperature")},
         count_name="readings",
+        distinct_by="seq",
     )
     return sessions.select(
         "id",

@@ -44,6 +44,11 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_messages(raw).withColumn("time_ms", epoch_ms("ts"))
 
 
+def message_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered topic records with ``time_ms``, redelivered copies included."""
+    return read_table(spark, base_dir, "messages").withColumn("time_ms", epoch_ms("ts"))
+
+
 def token_occurrences(records: DataFrame, tokens: Column | None = None) -> DataFrame:
     """One row per token occurrence: record key, ``time_ms``, ``pos``, ``word``."""
     toks = raw_tokens("value") if tokens is None else tokens
@@ -242,8 +247,12 @@ FROM ({SLIDING_WORD_COUNT_SQL})
 
 def word_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) -> DataFrame:
     """Per raw token, sessions of occurrences split by more than ``gap_ms``."""
-    occ = token_occurrences(messages(spark, base_dir))
-    return session_aggregate(occ, ["word"], "time_ms", gap_ms, tiebreak=OCCURRENCE_ORDER)
+    occ = token_occurrences(message_rows(spark, base_dir)).withColumn(
+        "__occurrence", F.struct(*OCCURRENCE_ORDER)
+    )
+    return session_aggregate(
+        occ, ["word"], "time_ms", gap_ms, tiebreak=OCCURRENCE_ORDER, distinct_by="__occurrence"
+    )
 
 
 def _sessions_sql(gap: int) -> str:
