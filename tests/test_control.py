@@ -20,6 +20,7 @@ CASES = [
     ("literal_switch_gate", control.LITERAL_SWITCH_GATE_SQL),
     ("smoke_levels_quarantine", control.SMOKE_LEVELS_QUARANTINE_SQL),
     ("gate_switches_quarantine", control.GATE_SWITCHES_QUARANTINE_SQL),
+    ("gate_utilisation_per_day", control.GATE_UTILISATION_PER_DAY_SQL),
 ]
 
 
