@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smokesignal.functions.time import (
-    MS_PER_HOUR,
+    MS_PER_MINUTE,
     sliding_window_starts,
     window_end,
     window_start,
@@ -155,7 +155,7 @@ def session_aggregate(
     tiebreak: list[str],
     sums: dict[str, Column] | None = None,
     count_name: str = "count",
-    chunk_ms: int = MS_PER_HOUR,
+    chunk_ms: int = MS_PER_MINUTE,
     distinct_by: str | None = None,
 ) -> DataFrame:
     """Count (and sum columns) per key and event-time session.
