@@ -131,8 +131,9 @@ def running_aggregates(
     ``distinct_by`` names a column whose repeated values are copies of one
     row (identical in every column, so adjacent in ``order``).  Only the first
     copy is returned.  This is exact for ``max``, ``min`` and ``first``, which
-    ignore repeated rows, and saves de-duplicating the input in a shuffle of
-    its own: the copies are dropped inside the windowed pass.
+    ignore repeated rows, and for ``count``, which then counts distinct
+    copies; it saves de-duplicating the input in a shuffle of its own, as the
+    copies are dropped inside the windowed pass.
     """
     for a in aggs:
         if a.kind not in _KINDS:
@@ -141,8 +142,8 @@ def running_aggregates(
         raise ValueError("salting needs a contributes predicate")
     if any(a.kind == "first" for a in aggs) and contributes is not None:
         raise ValueError("'first' is defined over all rows of a key")
-    if distinct_by is not None and any(a.kind in ("sum", "count", "concat") for a in aggs):
-        raise ValueError("copies would be counted more than once; de-duplicate first")
+    if distinct_by is not None and any(a.kind in ("sum", "concat") for a in aggs):
+        raise ValueError("copies would be added more than once; de-duplicate first")
 
     key_names = [keys] if isinstance(keys, str) else list(keys or [])
     order_cols = as_cols(order)
@@ -154,7 +155,12 @@ def running_aggregates(
         d = df.withColumn(_CHUNK, chunk)
     part = [*key_names, chunk_name]
 
-    summary_aggs = [_summary_expr(a, order_cols).alias(f"__s_{a.name}") for a in aggs]
+    def summarise(a: Running) -> Column:
+        if a.kind == "count" and distinct_by is not None:
+            return F.count_distinct(F.when(a.expr.isNotNull(), F.col(distinct_by)))
+        return _summary_expr(a, order_cols)
+
+    summary_aggs = [summarise(a).alias(f"__s_{a.name}") for a in aggs]
     salted = salt_by is not None
     if salted:
         # Only the few contributing rows go through the state aggregate; the
@@ -195,13 +201,18 @@ def running_aggregates(
 
     base = Window.partitionBy(*window_part).orderBy(*order_cols)
     out = joined
-    for a in aggs:
-        frame = base.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1)
-        out = out.withColumn(a.name, _inside_expr(a, F.col(f"__c_{a.name}"), frame))
     if distinct_by is not None:
         out = out.withColumn("__previous", F.lag(distinct_by).over(base))
         repeated = F.col("__previous").isNotNull() & (F.col("__previous") == F.col(distinct_by))
-        out = out.where(~repeated).drop("__previous")
+        out = out.withColumn("__repeat", repeated)
+    for a in aggs:
+        frame = base.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1)
+        running = a
+        if a.kind == "count" and distinct_by is not None:
+            running = Running(a.name, a.kind, F.when(~F.col("__repeat"), a.expr), a.include_current)
+        out = out.withColumn(a.name, _inside_expr(running, F.col(f"__c_{a.name}"), frame))
+    if distinct_by is not None:
+        out = out.where(~F.col("__repeat")).drop("__previous", "__repeat")
     if salted:
         # each contributing row was copied to every salt group; keep one copy
         out = out.where(~contributes | (F.col(_SALT) == 0))

@@ -231,17 +231,19 @@ def count_windows(
     chunk: Column,
     size: int,
     time_col: str,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Groups of ``size`` consecutive rows per key (count windows).
 
     Rows 1..size of a key (in ``order``) form group 0, the next ``size`` rows
     group 1, and so on.  An incomplete last group gives no row.  The row
     number within a key is a chunked running count, so a very frequent key is
-    numbered across many tasks.  Returns ``group_no``, ``count`` and
+    numbered across many tasks.  Redelivered copies marked by
+    ``distinct_by`` count once.  Returns ``group_no``, ``count`` and
     ``last_time`` (the ``time_col`` of the group's last row).
     """
     numbered = running_aggregates(
-        df, keys, order, chunk, [Running("__n", "count", F.lit(1))]
+        df, keys, order, chunk, [Running("__n", "count", F.lit(1))], distinct_by=distinct_by
     )
     group_no = F.floor((F.col("__n") - 1) / F.lit(size)).cast("bigint")
     return (

@@ -290,7 +290,9 @@ def word_count_windows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
     position); their running number is chunked by minute of record time, so
     a very frequent token is numbered across many tasks.
     """
-    occ = token_occurrences(messages(spark, base_dir))
+    occ = token_occurrences(message_rows(spark, base_dir)).withColumn(
+        "__occurrence", F.struct(*OCCURRENCE_ORDER)
+    )
     return count_windows(
         occ,
         ["word"],
@@ -298,6 +300,7 @@ def word_count_windows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
         window_start("time_ms", MS_PER_MINUTE),
         n,
         "time_ms",
+        distinct_by="__occurrence",
     ).select("word", "group_no", "count", "last_time")
 
 

@@ -84,3 +84,22 @@ def test_sessions_equal_brute_force(spark, events, chunk_ms):
             last, n, total = t, n + 1, total + v
         want.append((key, start, last + 5, n, total))
     assert got == sorted(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40)), min_size=1, max_size=30),
+       st.lists(st.integers(0, 29), max_size=6), st.integers(1, 9))
+def test_running_count_with_copies(spark, events, copied, chunk_size):
+    from smokesignal.operators.prefix import Running, running_aggregates
+
+    rows = [(i, k, t) for i, (k, t) in enumerate(events)]
+    rows += [rows[i] for i in copied if i < len(rows)]
+    df = spark.createDataFrame(rows, "seq BIGINT, k STRING, t BIGINT")
+    chunk = F.col("t") - F.pmod(F.col("t"), F.lit(chunk_size))
+    got = running_aggregates(df, "k", ["t", "seq"], chunk, [Running("n", "count", F.lit(1))],
+                             distinct_by="seq").collect()
+    assert len(got) == len(events)
+    got = {r.seq: r.n for r in got}
+    for seq, k, t in rows[: len(events)]:
+        want = sum(1 for s2, k2, t2 in rows[: len(events)] if k2 == k and (t2, s2) <= (t, seq))
+        assert got[seq] == want
