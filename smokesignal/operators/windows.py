@@ -24,6 +24,7 @@ from smokesignal.functions.time import (
 )
 from smokesignal.functions.util import as_col
 from smokesignal.operators.prefix import Running, running_aggregates
+from smokesignal.session import materialize
 
 
 def celsius(fahrenheit: str | Column) -> Column:
@@ -157,6 +158,7 @@ def session_aggregate(
     count_name: str = "count",
     chunk_ms: int = MS_PER_MINUTE,
     distinct_by: str | None = None,
+    materialize_partials: bool = True,
 ) -> DataFrame:
     """Count (and sum columns) per key and event-time session.
 
@@ -177,8 +179,11 @@ def session_aggregate(
     ``tiebreak`` must make (time, tiebreak) a total order.  ``distinct_by``
     names a column whose repeated values mark redelivered copies (identical
     rows); they are dropped inside the first windowed pass, so the input
-    needs no de-duplicating shuffle of its own.  Returns the keys,
-    ``session_start``, ``session_end``, ``count_name`` and each of ``sums``.
+    needs no de-duplicating shuffle of its own.  The partial sessions feed
+    both the per-chunk summary and the final merge; ``materialize_partials``
+    writes them once under ``spark.checkpoint.dir`` (they are far fewer than
+    the events) instead of letting Spark compute them twice.  Returns the
+    keys, ``session_start``, ``session_end``, ``count_name`` and ``sums``.
     """
     sums = sums or {}
     order = [time_col, *tiebreak]
@@ -204,6 +209,8 @@ def session_aggregate(
         F.max(time_col).alias("__last"),
         *(F.sum(c).alias(f"__sum_{name}") for name, c in sums.items()),
     )
+    if materialize_partials:
+        partial = materialize(partial)
     # the session still open after each chunk: the latest start seen so far
     opened = partial.groupBy(*keys, chunk).agg(F.max("__local").alias("__opened"))
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
