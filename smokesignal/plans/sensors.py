@@ -407,8 +407,12 @@ def hottest_per_sensor(readings: DataFrame) -> DataFrame:
 
 
 def hottest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor, its hottest valid reading."""
-    return hottest_per_sensor(clean_readings(spark, base_dir))
+    """Per sensor, its hottest valid reading.
+
+    A maximum is unchanged by redelivered copies, so the valid rows go
+    straight into the aggregate without a de-duplicating shuffle.
+    """
+    return hottest_per_sensor(reading_rows(spark, base_dir))
 
 
 HOTTEST_READING_PER_SENSOR_SQL = f"""
