@@ -322,7 +322,15 @@ def scan_retail_csv(lines: DataFrame) -> DataFrame:
         parse_int(java_trim(field("quantity")), "int").alias("quantity"),
         F.when(
             time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"),
-            F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz"),
+            # built from its fields as a zone-less time, whatever the session zone
+            F.try_make_timestamp_ntz(
+                F.substring(time_text, 1, 4).cast("int"),
+                F.substring(time_text, 6, 2).cast("int"),
+                F.substring(time_text, 9, 2).cast("int"),
+                F.substring(time_text, 12, 2).cast("int"),
+                F.substring(time_text, 15, 2).cast("int"),
+                F.lit(0),
+            ),
         ).alias("invoice_time"),
         parse_decimal(java_trim(field("unit_price")), "double").alias("unit_price"),
         parse_int(customer_text, "int").alias("customer_id"),
