@@ -30,6 +30,7 @@ RETAIL_FIELDS = 8
 
 
 def retail_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw retail text lines with their file and line numbers."""
     return read_table(spark, base_dir, "retail_lines")
 
 
@@ -64,6 +65,7 @@ def parse_retail(records: DataFrame) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-header retail lines with their parsed pair, ``good`` and ``reason``."""
     return parse_retail(drop_headers(retail_lines(spark, base_dir)))
 
 
