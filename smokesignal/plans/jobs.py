@@ -8,7 +8,7 @@ the reason they were rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smokesignal.operators.cleaning import (
@@ -20,6 +20,7 @@ from smokesignal.operators.cleaning import (
     valid_smoke_levels,
 )
 from smokesignal.plans import retail, states, words
+from smokesignal.session import new_work_dir
 from smokesignal.sinks.files import write_delimited, write_lines
 from smokesignal.sources.tables import read_table
 
@@ -92,3 +93,28 @@ def parse_state_files(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 def write_word_counts(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the batch word count as CSV with a header."""
     write_delimited(words.batch_word_count(spark, base_dir), out_dir, header=True)
+
+
+def publish_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the readings ingest and return the clean table it published.
+
+    Without ``out_dir`` the tables go to a new folder under the session's
+    ``spark.checkpoint.dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "readings_ingest")
+    ingest_readings(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
+def publish_smoke_levels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the smoke-level ingest and return the clean control table."""
+    out_dir = out_dir or new_work_dir(spark, "smoke_levels_ingest")
+    ingest_smoke_levels(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
+def publish_gate_switches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the gate-switch ingest and return the clean switch table."""
+    out_dir = out_dir or new_work_dir(spark, "gate_switches_ingest")
+    ingest_gate_switches(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/clean")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smokesignal.sources.tables import table_glob
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
-from smokesignal.streaming.sensors import run_deduplicated_readings
+from smokesignal.streaming.sensors import run_deduplicated_readings, run_hottest_per_sensor
 from smokesignal.streaming.words import (
     archive_stream,
     archive_writer,
@@ -48,3 +48,15 @@ def bucketed_line_archive_stream(
     records = distinct_records_stream(table_topic_stream(spark, table_glob(base_dir, "messages")))
     run_to_end(start(archive_writer(archive_stream(records), paths.output), paths))
     return read_archive(spark, paths.output)
+
+
+def hottest_reading_per_sensor_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Stream the readings into a keyed table of each sensor's hottest reading.
+
+    Every micro-batch upserts the sensors it changed; the returned table is
+    the current best row per sensor.
+    """
+    paths = paths or StreamPaths.fresh(spark, "hottest_per_sensor")
+    return run_hottest_per_sensor(spark, table_glob(base_dir, "readings"), paths)

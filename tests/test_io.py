@@ -176,3 +176,14 @@ def test_typed_csv_scan_equals_python_csv(spark, table_dir):
                            int(cust) if cust else None, fields[7] or None)
     got = {r.line_id: tuple(r)[1:] for r in retail.retail_typed_csv_scan(spark, table_dir).collect()}
     assert got == want
+
+
+def test_publishing_jobs_return_clean_tables(spark, small_dir):
+    from smokesignal.plans import control
+
+    assert_same_rows(rows_of_spark(jobs.publish_readings(spark, small_dir)),
+                     rows_of_spark(sensors.readings_ingest(spark, small_dir)))
+    assert_same_rows(rows_of_spark(jobs.publish_smoke_levels(spark, small_dir)),
+                     rows_of_spark(control.smoke_levels_ingest(spark, small_dir)))
+    assert_same_rows(rows_of_spark(jobs.publish_gate_switches(spark, small_dir)),
+                     rows_of_spark(control.gate_switches_ingest(spark, small_dir)))

@@ -368,3 +368,8 @@ def test_rolling_concat_stream(spark, small_dir, scratch):
     run_to_end(start(file_writer(stateful.rolling_concat_stream(raw), "parquet", paths.output), paths))
     got = spark.read.parquet(paths.output)
     assert_same_rows(rows_of_spark(got), rows_of_spark(rolling.rolling_word_lists(spark, small_dir)))
+
+
+def test_registered_hottest_upsert_stream(spark, small_dir):
+    got = streams.hottest_reading_per_sensor_stream(spark, small_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(sensors.hottest_reading_per_sensor(spark, small_dir)))
