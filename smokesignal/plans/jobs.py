@@ -118,3 +118,24 @@ def publish_gate_switches(spark: SparkSession, base_dir: str, out_dir: str | Non
     out_dir = out_dir or new_work_dir(spark, "gate_switches_ingest")
     ingest_gate_switches(spark, base_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/clean")
+
+
+def publish_word_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the batch word count as CSV and return it read back with its schema."""
+    out_dir = out_dir or new_work_dir(spark, "word_counts")
+    write_word_counts(spark, base_dir, out_dir)
+    return spark.read.schema("word STRING, count BIGINT").option("header", True).csv(out_dir)
+
+
+def publish_tax_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse both state files, write them with their error lines, return the tax rates."""
+    out_dir = out_dir or new_work_dir(spark, "state_files")
+    parse_state_files(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/tax_rates")
+
+
+def publish_populations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse both state files, write them with their error lines, return the populations."""
+    out_dir = out_dir or new_work_dir(spark, "state_files")
+    parse_state_files(spark, base_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/populations")

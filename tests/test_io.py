@@ -187,3 +187,12 @@ def test_publishing_jobs_return_clean_tables(spark, small_dir):
                      rows_of_spark(control.smoke_levels_ingest(spark, small_dir)))
     assert_same_rows(rows_of_spark(jobs.publish_gate_switches(spark, small_dir)),
                      rows_of_spark(control.gate_switches_ingest(spark, small_dir)))
+
+
+def test_published_word_counts_and_state_files(spark, table_dir):
+    assert_same_rows(rows_of_spark(jobs.publish_word_counts(spark, table_dir)),
+                     rows_of_spark(words.batch_word_count(spark, table_dir)))
+    assert_same_rows(rows_of_spark(jobs.publish_tax_rates(spark, table_dir)),
+                     rows_of_spark(states.tax_rates_parse(spark, table_dir)))
+    assert_same_rows(rows_of_spark(jobs.publish_populations(spark, table_dir)),
+                     rows_of_spark(states.populations_parse(spark, table_dir)))
