@@ -373,3 +373,21 @@ def test_rolling_concat_stream(spark, small_dir, scratch):
 def test_registered_hottest_upsert_stream(spark, small_dir):
     got = streams.hottest_reading_per_sensor_stream(spark, small_dir)
     assert_same_rows(rows_of_spark(got), rows_of_spark(sensors.hottest_reading_per_sensor(spark, small_dir)))
+
+
+def test_stream_runners(spark, small_dir, scratch):
+    from smokesignal.sources.tables import table_glob
+
+    readings = table_glob(small_dir, "readings")
+    stateful.run_early_window_counts(spark, readings, StreamPaths.under(os.path.join(scratch, "early")))
+    control_streams.run_gated_readings(
+        spark, readings, table_glob(small_dir, "gate_switches"), StreamPaths.under(os.path.join(scratch, "gate")))
+    control_streams.run_fire_alerts(
+        spark, readings, table_glob(small_dir, "smoke_levels"), StreamPaths.under(os.path.join(scratch, "fire")))
+    # one batch holds everything; only what the watermark has passed is final
+    finals = spark.read.parquet(os.path.join(scratch, "early", "output"))
+    assert finals.columns == ["id", "window_end", "eval_time", "count", "is_final"]
+    gated = {r.seq for r in spark.read.parquet(os.path.join(scratch, "gate", "output")).collect()}
+    assert gated <= {r.seq for r in control.gated_readings(spark, small_dir).collect()}
+    fired = {r.seq for r in spark.read.parquet(os.path.join(scratch, "fire", "output")).collect()}
+    assert fired <= {r.seq for r in control.fire_alerts(spark, small_dir).collect()}
