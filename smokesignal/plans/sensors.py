@@ -433,7 +433,8 @@ def late_readings(
     Arrival order is ``seq``.  ``seen(r)`` is the greatest timestamp among the
     readings delivered before ``r`` (any sensor).  The running maximum is
     split into ranges of ``seq``; the number of ranges grows with the row
-    count (about a million rows each) unless ``chunks`` is given.
+    count (about a million rows each, and at least four per core) unless
+    ``chunks`` is given.
     Redelivered copies in the input are returned once.
     """
     stats = readings.agg(
@@ -444,7 +445,9 @@ def late_readings(
         )
     ).scalar()
     if chunks is None:
-        n_chunks = F.greatest(F.lit(1), F.ceil(stats["n"] / F.lit(1_000_000)))
+        # about a million rows a chunk, and at least a few chunks per core
+        floor = 4 * readings.sparkSession.sparkContext.defaultParallelism
+        n_chunks = F.greatest(F.lit(floor), F.ceil(stats["n"] / F.lit(1_000_000)))
     else:
         n_chunks = F.lit(chunks)
     chunk = range_chunk("seq", stats, n_chunks)
