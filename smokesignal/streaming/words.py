@@ -118,11 +118,22 @@ def token_stream(lines: DataFrame, tokens: Column | None = None) -> DataFrame:
 
 
 def sliding_counts_stream(
-    items: DataFrame, size: str = "5 seconds", slide: str = "1 second", item: str = "word"
+    items: DataFrame,
+    size: str = "5 seconds",
+    slide: str = "1 second",
+    item: str = "word",
+    agg: Column | None = None,
 ) -> DataFrame:
-    """Occurrences per item and sliding window; each window emitted once."""
+    """Per item and sliding window, the occurrences (or ``agg``); emitted once.
+
+    ``agg`` replaces the count, for example ``F.min("count")`` or
+    ``F.max("count")`` over a per-occurrence count column; its result is
+    named ``count``.  With ``stamp_processing_time`` as the time, the windows
+    follow arrival rather than the data.
+    """
+    value = F.count("*") if agg is None else agg
     counted = items.groupBy(F.window("event_time", size, slide).alias("w"), F.col(item)).agg(
-        F.count("*").alias("count")
+        value.alias("count")
     )
     return counted.select(
         F.col(item).alias("word"),

@@ -391,3 +391,31 @@ def test_stream_runners(spark, small_dir, scratch):
     assert gated <= {r.seq for r in control.gated_readings(spark, small_dir).collect()}
     fired = {r.seq for r in spark.read.parquet(os.path.join(scratch, "fire", "output")).collect()}
     assert fired <= {r.seq for r in control.fire_alerts(spark, small_dir).collect()}
+
+
+def test_processing_time_sliding_min(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage(read_arrow(small_dir, "messages"), src, 1, ["ts"])
+    records = word_streams.table_topic_stream(spark, src)
+    tokens = word_streams.token_stream(word_streams.stamp_processing_time(records)).withColumn(
+        "count", F.lit(1).cast("bigint")).withWatermark("event_time", "0 seconds")
+    mins = word_streams.sliding_counts_stream(tokens, agg=F.min("count"))
+    paths = StreamPaths.under(os.path.join(scratch, "ptmin"))
+    query = start(file_writer(mins, "parquet", paths.output), paths, available_now=False,
+                  interval="1 second")
+    # windows on arrival time close only when later input moves the watermark
+    time.sleep(8)
+    pq.write_table(read_arrow(small_dir, "messages").slice(0, 5), os.path.join(src, "late-arrival.parquet"))
+    deadline = time.time() + 120
+    words_seen = set()
+    while time.time() < deadline and not words_seen:
+        time.sleep(3)
+        if os.path.exists(paths.output):
+            try:
+                got = spark.read.parquet(paths.output).collect()
+            except Exception:
+                got = []
+            words_seen = {r.word for r in got}
+            assert all(r["count"] == 1 for r in got)
+    query.stop()
+    assert words_seen
