@@ -21,6 +21,7 @@ CASES = [
     ("smoke_levels_quarantine", control.SMOKE_LEVELS_QUARANTINE_SQL),
     ("gate_switches_quarantine", control.GATE_SWITCHES_QUARANTINE_SQL),
     ("gate_utilisation_per_day", control.GATE_UTILISATION_PER_DAY_SQL),
+    ("alert_episodes", control.ALERT_EPISODES_SQL),
 ]
 
 
