@@ -32,15 +32,25 @@ from tests.oracle import assert_same_rows, rows_of_spark
 SENTINEL = "~sentinel"
 
 
+STAGE_EPOCH = 1_700_000_000
+
+
 def stage(table: pa.Table, folder: str, parts: int, order: list[str]) -> None:
-    """Write ``table`` sorted by ``order`` as ``parts`` files, named in order."""
+    """Write ``table`` sorted by ``order`` as ``parts`` files, named in order.
+
+    A file stream takes files in order of modification time, so each file
+    gets its own, increasing time: files written within one millisecond
+    would otherwise arrive in listing order.
+    """
     os.makedirs(folder, exist_ok=True)
     table = table.sort_by([(c, "ascending") for c in order])
     size = -(-table.num_rows // parts)
     for i in range(parts):
         chunk = table.slice(i * size, size)
         if chunk.num_rows:
-            pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
+            path = os.path.join(folder, f"part-{i:03d}.parquet")
+            pq.write_table(chunk, path)
+            os.utime(path, (STAGE_EPOCH + i, STAGE_EPOCH + i))
 
 
 def read_arrow(base_dir: str, name: str) -> pa.Table:
@@ -58,7 +68,9 @@ def stage_readings(base_dir: str, folder: str, order=("seq",), parts: int = 3) -
          "temperature": [0.0]},
         schema=t.schema,
     )
-    pq.write_table(sentinel, os.path.join(folder, "part-999.parquet"))
+    path = os.path.join(folder, "part-999.parquet")
+    pq.write_table(sentinel, path)
+    os.utime(path, (STAGE_EPOCH + 999, STAGE_EPOCH + 999))
 
 
 def test_flagship_stream_matches_batch_except_late(spark, small_dir, scratch):
@@ -173,7 +185,9 @@ def stage_messages(base_dir: str, folder: str, parts: int = 3) -> None:
          "ts": [last + dt.timedelta(hours=2)] * 2, "key": [None, None], "value": [SENTINEL, SENTINEL]},
         schema=t.schema,
     )
-    pq.write_table(sentinel, os.path.join(folder, "part-999.parquet"))
+    path = os.path.join(folder, "part-999.parquet")
+    pq.write_table(sentinel, path)
+    os.utime(path, (STAGE_EPOCH + 999, STAGE_EPOCH + 999))
 
 
 def test_sliding_word_stream(spark, small_dir, scratch):
@@ -272,7 +286,9 @@ def stage_by_time(table: pa.Table, folder: str, cuts: list[int], time_col: str =
     bounds = [-(1 << 62), *cuts, 1 << 62]
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         part = table.filter(pc.and_(pc.greater_equal(table[time_col], lo), pc.less(table[time_col], hi)))
-        pq.write_table(part, os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (STAGE_EPOCH + i, STAGE_EPOCH + i))
 
 
 def two_streams(spark, small_dir, scratch, control_table):
@@ -282,11 +298,13 @@ def two_streams(spark, small_dir, scratch, control_table):
     rsrc, csrc = os.path.join(scratch, "r"), os.path.join(scratch, "c")
     stage_by_time(readings, rsrc, cuts)
     last = ts[-1]
+    sentinel = os.path.join(rsrc, "part-999.parquet")
     pq.write_table(
         pa.table({"seq": [1 << 60], "id": [SENTINEL], "timestamp": [last + 3_600_000], "temperature": [0.0]},
                  schema=readings.schema),
-        os.path.join(rsrc, "part-999.parquet"),
+        sentinel,
     )
+    os.utime(sentinel, (STAGE_EPOCH + 999, STAGE_EPOCH + 999))
     stage_by_time(read_arrow(small_dir, control_table), csrc, cuts)
     r = spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", 1).parquet(rsrc)
     c = spark.readStream.schema(SCHEMAS[control_table]).option("maxFilesPerTrigger", 1).parquet(csrc)
