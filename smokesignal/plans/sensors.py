@@ -23,6 +23,7 @@ from smokesignal.operators.cleaning import (
     valid_reading_rows,
     valid_readings,
 )
+from smokesignal.operators.percentiles import exact_percentiles
 from smokesignal.operators.prefix import Running, range_chunk, running_aggregates
 from smokesignal.operators.windows import (
     celsius,
@@ -345,6 +346,34 @@ GROUP BY ALL
 """
 
 
+def sensor_daily_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and UTC day: reading count, exact median and 95th percentile.
+
+    Percentiles are of Fahrenheit temperature, interpolated between the two
+    nearest ranks.  Copies of a seq count once.  A busy sensor-day is ranked
+    by a chunked running count over its distinct temperatures, never in one
+    task.
+    """
+    r = reading_rows(spark, base_dir).withColumn("day", utc_day("timestamp"))
+    return exact_percentiles(
+        r,
+        ["id", "day"],
+        "temperature",
+        {"median_temperature": 0.5, "p95_temperature": 0.95},
+        total_name="readings",
+        distinct_by="seq",
+    )
+
+
+SENSOR_DAILY_PERCENTILES_SQL = f"""
+SELECT id, to_timestamp("timestamp" / 1000.0)::DATE AS day, count(*)::BIGINT AS readings,
+       quantile_cont(temperature, 0.5) AS median_temperature,
+       quantile_cont(temperature, 0.95) AS p95_temperature
+FROM ({VALID_READINGS_SQL})
+GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------ running maxima
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("early_window_counts", sensors.EARLY_WINDOW_COUNTS_SQL),
     ("sensor_activity_sessions", sensors.SENSOR_ACTIVITY_SESSIONS_SQL),
     ("sensor_daily_extremes", sensors.SENSOR_DAILY_EXTREMES_SQL),
+    ("sensor_daily_percentiles", sensors.SENSOR_DAILY_PERCENTILES_SQL),
     ("hottest_reading_so_far", sensors.HOTTEST_READING_SO_FAR_SQL),
     ("hottest_reading_per_sensor", sensors.HOTTEST_READING_PER_SENSOR_SQL),
     ("late_readings_audit", sensors.LATE_READINGS_AUDIT_SQL),
