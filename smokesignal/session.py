@@ -76,14 +76,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds two branches of a plan: Spark
-    would otherwise compute it twice.  The checkpoint is reliable, so a lost
-    executor does not force its lineage to be recomputed.
+    would otherwise compute it twice.  The files sit in the folder named by
+    ``spark.checkpoint.dir``, so a lost executor does not force the lineage
+    to be recomputed; Parquet keeps the write and the reread columnar.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/smokesignal/lineage")
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "lineage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
