@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from smokesignal.operators import custom
 from smokesignal.plans import jobs, retail, sensors, states, words
+from smokesignal.session import checkpoint_root, materialize
 from smokesignal.sinks.files import write_delimited, write_lines
 from smokesignal.sources.text import literal_table, read_lines, read_typed_csv, split_malformed, stage_table
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -196,3 +197,14 @@ def test_published_word_counts_and_state_files(spark, table_dir):
                      rows_of_spark(states.tax_rates_parse(spark, table_dir)))
     assert_same_rows(rows_of_spark(jobs.publish_populations(spark, table_dir)),
                      rows_of_spark(states.populations_parse(spark, table_dir)))
+
+
+def test_materialize_writes_once_under_the_checkpoint_folder(spark):
+    df = spark.createDataFrame(
+        [(1, "a", [1.5, None]), (2, None, []), (2, None, [])], "k BIGINT, s STRING, xs ARRAY<DOUBLE>"
+    )
+    kept = materialize(df)
+    assert_same_rows(rows_of_spark(kept), rows_of_spark(df))
+    # the result reads the written files, so the source's lineage is cut
+    files = kept.inputFiles()
+    assert files and all(checkpoint_root(spark) in f for f in files)
