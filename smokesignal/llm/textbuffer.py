@@ -53,10 +53,11 @@ def text_slices(
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its row offsets; null is empty."""
+    """The bytes of a string or binary column and its row offsets; null is empty."""
+    binary = pa.types.is_binary(texts.type)
     if texts.null_count:
-        texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
+        texts = texts.fill_null(b"" if binary else "")
+    texts = texts.cast(pa.large_binary() if binary else pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
