@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smokesignal.llm.grouped import sorted_groups
 from smokesignal.llm.linked import components
 from smokesignal.llm.textbuffer import (
     find_words,
@@ -177,33 +178,6 @@ def _content(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, f"id {kind}, shingles binary, signature binary")
 
 
-def sorted_groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[pa.Table]:
-    """Tables of equal keys from rows that arrive sorted by them."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        new = np.zeros(batch.num_rows, bool)
-        for column in columns:
-            new[1:] |= column[1:] != column[:-1]
-        first = tuple(c[0] for c in columns)
-        new[0] = last is not None and first != last
-        last = tuple(c[-1] for c in columns)
-        borders = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
-        for low, high in zip(borders[:-1], borders[1:], strict=True):
-            if held and (low or new[0]):
-                yield pa.Table.from_batches(held)
-                held = []
-            if high > low:
-                held.append(batch.slice(low, high - low))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def cell_links(
     sets: list[np.ndarray],
     signatures: np.ndarray,

@@ -134,6 +134,13 @@ def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(runs)
 
 
+def hash_spans(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of the words from ``low`` to ``high`` of each span, the same wherever they stand."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table("up", len(hashes)), out=sums[1:])
+    return mix((sums[high] - sums[low]) * _power_table("down", len(sums))[low])
+
+
 def ragged_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of the concatenated ranges ``starts[i] .. starts[i] + lengths[i]``."""
     total = int(lengths.sum())
