@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("table_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -49,8 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLE_DIR and OUTPUT are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
-    # on a cluster, spark-submit supplies the master; locally this runs local[*]
-    spark = configure(create_session(master="local[*]"))
+    # spark-submit supplies master and partitions; plain Python runs local[*]
+    spark = configure(create_session(checkpoint_dir=args.checkpoint_dir))
     result = registry[args.job](spark, args.table_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":

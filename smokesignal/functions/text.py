@@ -120,9 +120,14 @@ def double_text(col: str | Column) -> Column:
     """
     c = as_col(col)
     java_text = c.cast("string")
-    plain = F.regexp_replace(
-        F.format_number(F.abs(c).cast("decimal(38,18)"), 18), ",", ""
+    digits = F.regexp_replace(F.regexp_extract(java_text, r"^-?([0-9.]+)E", 1), r"\.(0\z)?", "")
+    power = F.regexp_extract(java_text, r"E(-?[0-9]+)", 1).try_cast("int")
+    size = F.length(digits)
+    large = F.concat(
+        F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"),
+        F.lit("."),
+        F.when(size > power + 1, F.substring(digits, power + 2, size)).otherwise("0"),
     )
-    plain = F.regexp_replace(F.regexp_replace(plain, "0+\\z", ""), "\\.\\z", ".0")
-    plain = F.when(c < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(power >= 0, large).otherwise(small))
     return F.when(java_text.contains("E"), plain).otherwise(java_text)

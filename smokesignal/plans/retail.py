@@ -295,7 +295,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 def csv_field_count(col: str | Column) -> Column:
     """Number of CSV fields of a line: commas outside quoted sections, plus one."""
     c = F.col(col) if isinstance(col, str) else col
-    unquoted = F.regexp_replace(c, r'"(?:[^"]|"")*"', "")
+    # a doubled quote is two adjacent quoted parts, so no nested repetition is needed
+    unquoted = F.regexp_replace(c, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 

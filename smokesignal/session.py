@@ -3,12 +3,13 @@
 The jobs rely on a few session settings: UTC as the session time zone,
 adaptive query execution for runtime re-planning and skew splitting, and the
 RocksDB state store for stateful streams.  ``configure`` applies them to an
-existing session; ``create_session`` builds a local one for development.
+existing session; ``create_session`` builds one, locally or under spark-submit.
 """
 
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,19 +36,26 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def create_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "smokesignal",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs rely on."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.ui.enabled", "false")
-    )
-    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
+    """Build (or reuse) a session with the settings the jobs rely on.
+
+    Master, partition count and checkpoint folder are only set when given, so
+    a submitted job keeps those of its cluster.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    settings = {
+        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.checkpoint.dir": checkpoint_dir,
+    }
+    given = {key: str(value) for key, value in settings.items() if value is not None}
+    for key, value in {**SESSION_SETTINGS, **given, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -85,4 +93,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, "lineage")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    _written[id(written)] = (weakref.ref(written), path)
+    return written
+
+
+_written: dict[int, tuple[weakref.ref, str]] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of ``materialize`` results that nothing reads any more."""
+    for table in tables:
+        kept, path = _written.pop(id(table), (None, None))
+        if kept is None or kept() is not table:
+            continue
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -20,10 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session(master="local[*]", shuffle_partitions=8)
+    folder = tempfile.mkdtemp(prefix="ckpt-", dir="/tmp")
+    session = create_session(master="local[*]", shuffle_partitions=8, checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ckpt-", dir="/tmp"))
     yield session
 
 
