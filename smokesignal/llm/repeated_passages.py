@@ -38,7 +38,7 @@ from smokesignal.llm.textbuffer import (
     text_bytes,
     text_slices,
 )
-from smokesignal.session import materialize
+from smokesignal.session import discard, materialize
 
 _RUN = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -206,7 +206,7 @@ def _search(distinct: DataFrame, size: int) -> DataFrame:
 def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     """``(id, spans)``: word ranges of each document that occur earlier."""
     found = materialize(_minimizers(rows, size))
-    shared = (
+    shared = materialize(
         found.groupBy("minimizer")
         .agg(F.count("*").alias("times"))
         .where("times > 1")
@@ -216,6 +216,7 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
         F.collect_set(F.struct("minimizer", "spread")).alias("shared")
     )
     stretches = materialize(_stretches(rows.join(per_row, "id").select("id", "text", "shared"), size))
+    discard(found, shared)
     keys = ["shard", "key_a", "key_b"]
     distinct = materialize(
         stretches.groupBy(*keys)
@@ -236,7 +237,8 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
         .where("id != first_id or start != first_start")
         .select("id", F.col("start").alias("low"), (F.col("start") + F.col("windows") + size - 1).alias("high"))
     )
-    spans = later.union(_search(distinct, size))
+    spans = materialize(later.union(_search(distinct, size)))
+    discard(stretches, distinct)
     return spans.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
