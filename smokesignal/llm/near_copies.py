@@ -247,7 +247,8 @@ def near_copies(
         )
     )
     cells = materialize(_cells(sets))
-    needed = rows.join(cells.select("id").distinct(), "id", "left_semi")
+    # Merged at every size: the ids grow with the corpus.
+    needed = rows.join(cells.select("id").distinct().hint("merge"), "id", "left_semi")
     least = least_matches(similar[0] / similar[1], miss)
     keys = ["cell", "part_a", "part_b"]
     kind = rows.schema["id"].dataType.simpleString()
