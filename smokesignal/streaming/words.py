@@ -219,10 +219,19 @@ def archive_stream(records: DataFrame) -> DataFrame:
     )
 
 
+#: Ends an archived record, so that values with line breaks come back whole.
+RECORD_END = "\x1e\n"
+
+
 def archive_writer(archive: DataFrame, output: str, max_records_per_file: int = 100_000):
-    """Text sink of UTF-8 lines under one folder per bucket, rolled by size."""
+    """Text sink of UTF-8 lines under one folder per bucket, rolled by size.
+
+    Every record ends with ``RECORD_END``: a record separator character and a
+    line break.
+    """
     return (
         archive.writeStream.format("text")
+        .option("lineSep", RECORD_END)
         .outputMode("append")
         .partitionBy("bucket")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -232,7 +241,9 @@ def archive_writer(archive: DataFrame, output: str, max_records_per_file: int =
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     """The archived ``(bucket, line)`` rows, read back through the sink's log."""
-    return spark.read.schema("line STRING, bucket STRING").text(output).select("bucket", "line")
+    return (
+        spark.read.schema("line STRING, bucket STRING").option("lineSep", RECORD_END).text(output)
+    ).select("bucket", "line")
 
 
 def run_sliding_counts_from_line_files(

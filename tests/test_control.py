@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from smokesignal.functions.text import double_text
 from smokesignal.plans import control
 from tests.oracle import assert_matches_sql
 
@@ -64,3 +65,14 @@ def test_gate_deadline_only_extends(spark):
     )
     passed = sorted(r.seq for r in control.gate_readings(readings, switches).collect())
     assert passed == [1, 2, 3, 4]
+
+
+def test_empty_literal_table_lets_nothing_through(spark, odd_dir):
+    assert control.literal_switch_gate(spark, odd_dir, switches=[], start=0).isEmpty()
+
+
+def test_temperature_text_of_extreme_values(spark):
+    values = [1e20, -2.5e22, 1.25e-5, 12345678.25, 101.0]
+    rows = spark.createDataFrame([(v,) for v in values], "t double")
+    texts = [r[0] for r in rows.select(double_text("t")).collect()]
+    assert texts == ["100000000000000000000.0", "-25000000000000000000000.0", "0.0000125", "12345678.25", "101.0"]

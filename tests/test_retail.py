@@ -158,3 +158,9 @@ def test_typed_csv_scan(spark):
     assert got[3].description == 'Say "hi"' and got[3].quantity == 7
     assert got[3].customer_id is None and got[3].country is None and got[3].unit_price == 1.85
     assert 1 not in got and 7 not in got
+
+
+def test_csv_field_count_of_a_very_long_quoted_field(spark):
+    line = 'a,"' + 'x,""' * 25_000 + '",b'
+    row = spark.createDataFrame([(line,)], "value string")
+    assert row.select(retail.csv_field_count("value")).collect()[0][0] == 3

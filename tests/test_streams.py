@@ -311,21 +311,35 @@ def two_streams(spark, small_dir, scratch, control_table):
     return r, c
 
 
-def test_gated_readings_stream(spark, small_dir, scratch):
-    r, c = two_streams(spark, small_dir, scratch, "gate_switches")
+def test_gated_readings_stream(spark, odd_dir, scratch):
+    r, c = two_streams(spark, odd_dir, scratch, "gate_switches")
     paths = StreamPaths.under(os.path.join(scratch, "gate"))
     run_to_end(start(file_writer(control_streams.gated_readings_stream(r, c), "parquet", paths.output), paths))
-    got = spark.read.parquet(paths.output)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(control.gated_readings(spark, small_dir)))
+    expected = rows_of_spark(control.gated_readings(spark, odd_dir))
+    assert len(expected) > 100
+    assert_same_rows(rows_of_spark(spark.read.parquet(paths.output)), expected)
 
 
-def test_fire_alerts_stream(spark, small_dir, scratch):
-    r, c = two_streams(spark, small_dir, scratch, "smoke_levels")
+def test_fire_alerts_stream(spark, odd_dir, scratch):
+    r, c = two_streams(spark, odd_dir, scratch, "smoke_levels")
     paths = StreamPaths.under(os.path.join(scratch, "alerts"))
     alerts = control_streams.fire_alerts_stream(r, c, shards=4)
     run_to_end(start(file_writer(alerts, "parquet", paths.output), paths))
-    got = spark.read.parquet(paths.output)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(control.fire_alerts(spark, small_dir)))
+    expected = rows_of_spark(control.fire_alerts(spark, odd_dir))
+    assert len(expected) > 100
+    assert_same_rows(rows_of_spark(spark.read.parquet(paths.output)), expected)
+
+
+def test_archive_keeps_values_with_line_breaks(spark, scratch):
+    values = ["x \ny", "p\rq", "plain", ""]
+    source, output = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    rows = spark.createDataFrame([("2026-06-01--00", v) for v in values], "bucket string, line string")
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    paths = StreamPaths(output, os.path.join(scratch, "ck"))
+    run_to_end(start(word_streams.archive_writer(stream, output), paths))
+    got = [r.line for r in word_streams.read_archive(spark, output).collect()]
+    assert sorted(got) == sorted(values)
 
 
 def test_session_and_count_window_streams(spark, small_dir, scratch):
