@@ -122,7 +122,7 @@ class _ArchiveWriter:
     def __init__(self, folder: str, first: list[bytes]):
         self.path = f"{folder}/records-{uuid.uuid4().hex}.warc.zst"
         store, place = fs.FileSystem.from_uri(self.path)
-        self.file = store.open_output_stream(place)
+        self.file = store.open_output_stream(place, compression=None)
         dictionary = _train(first)
         content = dictionary.as_bytes()
         self.file.write(struct.pack("<II", DICTIONARY_FRAME, len(content)) + content)
@@ -245,7 +245,7 @@ def parse_record(record: bytes) -> dict:
 def _read_archive(path: str) -> Iterator[dict]:
     store, place = fs.FileSystem.from_uri(path)
     number = 0
-    with store.open_input_stream(place) as file:
+    with store.open_input_stream(place, compression=None) as file:
         try:
             for frame in _frames(file):
                 row = {"path": path, "record_number": number}
