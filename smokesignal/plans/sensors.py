@@ -454,13 +454,11 @@ FROM (SELECT id, max({{'temperature': temperature, 'timestamp': "timestamp", 'se
 # ---------------------------------------------------------------- lateness
 
 
-def late_readings(
-    readings: DataFrame, allowance_ms: int = 5_000, chunks: int | None = None
-) -> DataFrame:
-    """Readings that arrived more than ``allowance_ms`` behind the time seen.
+def with_time_seen(readings: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each reading with ``seen``, the latest event time delivered before it.
 
-    Arrival order is ``seq``.  ``seen(r)`` is the greatest timestamp among the
-    readings delivered before ``r`` (any sensor).  The running maximum is
+    Arrival order is ``seq``.  ``seen`` is the greatest timestamp among the
+    readings of any sensor delivered earlier.  The running maximum is
     split into ranges of ``seq``; the number of ranges grows with the row
     count (about a million rows each, and at least four per core) unless
     ``chunks`` is given.
@@ -480,7 +478,7 @@ def late_readings(
     else:
         n_chunks = F.lit(chunks)
     chunk = range_chunk("seq", stats, n_chunks)
-    ran = running_aggregates(
+    return running_aggregates(
         readings,
         None,
         ["seq"],
@@ -488,6 +486,13 @@ def late_readings(
         [Running("seen", "max", F.col("timestamp"), include_current=False)],
         distinct_by="seq",
     )
+
+
+def late_readings(
+    readings: DataFrame, allowance_ms: int = 5_000, chunks: int | None = None
+) -> DataFrame:
+    """Readings that arrived more than ``allowance_ms`` behind the time seen."""
+    ran = with_time_seen(readings, chunks)
     lateness = F.col("seen") - F.col("timestamp")
     return ran.where(lateness > allowance_ms).select(
         "seq", "id", "timestamp", lateness.alias("lateness_ms")
