@@ -152,7 +152,9 @@ def _templates(rows: DataFrame, lines: DataFrame, documents: int) -> DataFrame:
     busy = busy.where((F.col("n") > 1) & (F.col("reached") >= documents)).select("leaf")
     shared = materialize(distinct.join(busy, "leaf"))
     wanted = shared.groupBy("example.row_key").agg(F.collect_set("example.line").alias("wanted"))
-    words = _words_of(rows.join(wanted, "row_key").select("text", "wanted")).distinct()
+    # Texts are merged at every size: the rows to look at grow with the corpus.
+    chosen = rows.join(wanted.hint("merge"), "row_key").select("text", "wanted")
+    words = _words_of(chosen).distinct()
     words = materialize(words.join(shared.select("leaf", "line_key", "copies"), ["leaf", "line_key"]))
     common = (
         words.groupBy("leaf", "place", "word")
@@ -211,7 +213,7 @@ def drop_recurring_lines(
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__dropped"))
     cut = F.array_join(F.transform(kept, lambda n: parts[n]), "\n")
     marked = df.drop("n_lines", "n_dropped").withColumn("__key", key)
-    joined = marked.join(dropped.toDF("__key", "__dropped"), "__key", "left")
+    joined = marked.join(dropped.toDF("__key", "__dropped").hint("merge"), "__key", "left")
     return (
         joined.withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.size(parts)))
         .withColumn("n_dropped", F.greatest(F.coalesce(F.size("__dropped"), F.lit(0)), F.lit(0)))
