@@ -120,17 +120,20 @@ def custom_window_aggregate(
     windows: Column,
     aggs: list[Column],
     deduplicate: bool = False,
+    longest_ms: int | None = None,
 ) -> DataFrame:
     """Aggregate per key and caller-assigned windows.
 
     ``windows`` is an ``array<struct<start: bigint, end: bigint>>`` column that
     lists every window a row belongs to, so any assignment rule that can be
     written as a column expression is supported.  With ``deduplicate``,
-    redelivered copies count once; the rule's windows should then be short,
-    as rows are partitioned by (keys, window).
+    redelivered copies count once.  ``longest_ms`` is the length of the
+    longest window the rule assigns: short ones save a shuffle, while long
+    ones (or an unknown length) keep a busy key's rows spread over tasks.
     """
     exploded = df.withColumn("__w", F.explode(windows))
-    framed = in_windows(exploded, keys, F.col("__w.start"), True, deduplicate)
+    fine = longest_ms is not None and longest_ms <= FINE_WINDOW_MS
+    framed = in_windows(exploded, keys, F.col("__w.start"), fine, deduplicate)
     return framed.groupBy(
         *keys,
         F.col("__start").alias("window_start"),

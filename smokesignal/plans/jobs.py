@@ -23,6 +23,7 @@ from smokesignal.plans import retail, states, words
 from smokesignal.session import new_work_dir
 from smokesignal.sinks.files import write_delimited, write_lines
 from smokesignal.sources.tables import read_table
+from smokesignal.sources.text import read_typed_csv
 
 
 def ingest_readings(spark: SparkSession, base_dir: str, out_dir: str) -> None:
@@ -139,3 +140,43 @@ def publish_populations(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "state_files")
     parse_state_files(spark, base_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/populations")
+
+
+def publish_retail_pairs(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the good pairs as CSV and the error lines as text; return the pairs read back."""
+    out_dir = out_dir or new_work_dir(spark, "retail_pairs")
+    write_delimited(retail.retail_clean_pairs(spark, base_dir), f"{out_dir}/pairs")
+    write_lines(retail.retail_error_lines(spark, base_dir), f"{out_dir}/errors")
+    pairs = read_typed_csv(
+        spark, f"{out_dir}/pairs", "line_id BIGINT, description STRING, quantity INT",
+        keep_malformed=False,
+    )
+    # CSV does not tell an empty text from a missing one; a pair always has a description.
+    return pairs.withColumn("description", F.coalesce("description", F.lit("")))
+
+
+def publish_retail_errors(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the error lines as a table with reasons and, unchanged, as text; return the table."""
+    out_dir = out_dir or new_work_dir(spark, "retail_errors")
+    retail.retail_error_lines(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/table")
+    errors = spark.read.parquet(f"{out_dir}/table")
+    write_lines(errors, f"{out_dir}/lines")
+    return errors
+
+
+def export_retail_pairs(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    delimiter: str = ",",
+    row_delimiter: str = "\n",
+) -> DataFrame:
+    """Write the good pairs as delimited text files; return each pair's line."""
+    out_dir = out_dir or new_work_dir(spark, "retail_export")
+    lines = retail.retail_pairs_csv_export(spark, base_dir, delimiter, row_delimiter)
+    write_lines(lines, out_dir, "line", line_sep=row_delimiter)
+    return lines

@@ -243,6 +243,7 @@ def readings_30s_window_counts(
         tumbling_window_rule("timestamp", size_ms),
         [F.count("*").alias("count")],
         deduplicate=True,
+        longest_ms=size_ms,
     )
 
 

@@ -107,6 +107,17 @@ def discard(*tables: DataFrame) -> None:
         kept, path = _written.pop(id(table), (None, None))
         if kept is None or kept() is not table:
             continue
-        spark = table.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(table.sparkSession, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any file system; only for folders this run wrote."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a glob pattern; none where nothing was written yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])

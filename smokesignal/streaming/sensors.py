@@ -26,6 +26,7 @@ from smokesignal.operators.cleaning import (
     reading_reject_reason,
 )
 from smokesignal.operators.windows import celsius
+from smokesignal.session import delete_folder, matching_folders
 from smokesignal.sources.tables import read_table_stream
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
 
@@ -120,11 +121,10 @@ def run_deduplicated_readings(
     return spark.read.parquet(paths.output)
 
 
-def hottest_per_sensor_stream(raw: DataFrame) -> DataFrame:
-    """Per-sensor hottest reading, one state row per sensor, for update mode."""
-    valid = raw.where(is_valid_reading())
+def hottest_rows(rows: DataFrame) -> DataFrame:
+    """The hottest row per sensor; of equally hot ones the latest."""
     best = F.max(F.struct("temperature", "timestamp", "seq")).alias("best")
-    return valid.groupBy("id").agg(best).select(
+    return rows.groupBy("id").agg(best).select(
         "id",
         F.col("best.seq").alias("seq"),
         F.col("best.timestamp").alias("timestamp"),
@@ -132,16 +132,33 @@ def hottest_per_sensor_stream(raw: DataFrame) -> DataFrame:
     )
 
 
+def hottest_per_sensor_stream(raw: DataFrame) -> DataFrame:
+    """Per-sensor hottest reading, one state row per sensor, for update mode."""
+    return hottest_rows(raw.where(is_valid_reading()))
+
+
 def upsert_batches(table: str):
-    """A ``foreachBatch`` function that upserts changed rows into ``table``.
+    """A ``foreachBatch`` function that merges changed rows into ``table``.
 
-    Each micro-batch's changed rows are written to their own folder, named by
-    batch id and overwritten if the batch is replayed, so the write is
-    idempotent.  ``read_upserted`` keeps the best row per key when reading.
+    Every micro-batch writes the whole keyed table anew, one row per sensor,
+    into a folder named by its batch id: the rows of earlier folders merged
+    with the changed ones.  A replayed batch overwrites its own folder.  The
+    folder before it stays until the next batch, so a write that fails part
+    way loses nothing; older folders that this run wrote are deleted.
     """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        merged = batch
+        for folder in matching_folders(spark, f"{table}/batch_id=*"):
+            if int(folder.rpartition("=")[2]) < batch_id:
+                merged = merged.unionByName(spark.read.schema(batch.schema).parquet(folder))
+        hottest_rows(merged).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        while len(written) > 1:
+            delete_folder(spark, f"{table}/batch_id={written.pop(0)}")
+        if batch_id not in written:
+            written.append(batch_id)
 
     return write
 
@@ -149,17 +166,10 @@ def upsert_batches(table: str):
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     """The keyed hottest-reading table: the maximum row per sensor.
 
-    Maxima are idempotent, so rows from replayed or older batches never win
-    over newer, hotter ones.
+    Each run leaves at most two folders, however many batches it wrote.  A
+    maximum over all of them is right even while one is being replaced.
     """
-    changes = spark.read.parquet(table)
-    best = F.max(F.struct("temperature", "timestamp", "seq")).alias("best")
-    return changes.groupBy("id").agg(best).select(
-        "id",
-        F.col("best.seq").alias("seq"),
-        F.col("best.timestamp").alias("timestamp"),
-        F.col("best.temperature").alias("temperature"),
-    )
+    return hottest_rows(spark.read.parquet(table))
 
 
 def run_hottest_per_sensor(

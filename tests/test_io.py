@@ -44,6 +44,17 @@ def test_retail_export_round_trip(spark, table_dir, scratch):
     assert errors.count() == retail.retail_error_lines(spark, table_dir).count()
 
 
+def test_retail_jobs_return_what_they_wrote(spark, table_dir, scratch):
+    pairs = jobs.publish_retail_pairs(spark, table_dir, os.path.join(scratch, "pairs"))
+    assert_same_rows(rows_of_spark(pairs), rows_of_spark(retail.retail_clean_pairs(spark, table_dir)))
+    errors = jobs.publish_retail_errors(spark, table_dir, os.path.join(scratch, "errors"))
+    want = retail.retail_error_lines(spark, table_dir).collect()
+    assert_same_rows(rows_of_spark(errors), [tuple(r) for r in want])
+    lines = jobs.export_retail_pairs(spark, table_dir, os.path.join(scratch, "export"), ";")
+    written = [r.value for r in read_lines(spark, os.path.join(scratch, "export")).collect()]
+    assert sorted(written) == sorted(r.line for r in lines.collect())
+
+
 def test_state_files_and_word_counts(spark, table_dir, scratch):
     jobs.parse_state_files(spark, table_dir, os.path.join(scratch, "states"))
     assert spark.read.parquet(os.path.join(scratch, "states", "populations")).count() == (

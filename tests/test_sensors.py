@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from smokesignal.plans import sensors
 from tests.oracle import assert_matches_sql
@@ -43,3 +44,12 @@ def test_many_chunks_give_the_same_result(spark, table_dir):
     assert_matches_sql(
         sensors.hottest_so_far(rows, chunk_ms=2_000), table_dir, sensors.HOTTEST_READING_SO_FAR_SQL
     )
+
+
+def test_day_long_windows_spread_a_busy_sensor(spark, table_dir):
+    got = sensors.readings_30s_window_counts(spark, table_dir, size_ms=86_400_000)
+    day = F.floor(F.col("timestamp") / 86_400_000) * 86_400_000
+    want = sensors.clean_readings(spark, table_dir).groupBy("id", day).count()
+    assert {tuple(r)[:2] + (r["count"],) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan

@@ -73,22 +73,16 @@ def stage_readings(base_dir: str, folder: str, order=("seq",), parts: int = 3) -
     os.utime(path, (STAGE_EPOCH + 999, STAGE_EPOCH + 999))
 
 
-def test_flagship_stream_matches_batch_except_late(spark, small_dir, scratch):
-    src = os.path.join(scratch, "src")
-    stage_readings(small_dir, src)
-    paths = StreamPaths.under(os.path.join(scratch, "avg"))
-    sensor_streams.run_average_temperature(
-        spark, src, paths, StreamPaths.under(os.path.join(scratch, "bad")), max_files_per_trigger=1
-    )
-    got = {
-        (r.id, r.timestamp): r.temperature
-        for r in spark.read.parquet(paths.output).where(F.col("id") != SENTINEL).collect()
-    }
+def assert_averages_but_late_ones(spark, base_dir: str, output: str) -> None:
+    """Each window was written once and as in the batch job, late readings aside."""
+    rows = spark.read.parquet(output).where(F.col("id") != SENTINEL).collect()
+    got = {(r.id, r.timestamp): r.temperature for r in rows}
+    assert len(got) == len(rows) > 0
     want = {(r.id, r.timestamp): r.temperature
-            for r in sensors.avg_temperature_per_second(spark, small_dir).collect()}
+            for r in sensors.avg_temperature_per_second(spark, base_dir).collect()}
     # readings more than 5 s behind event time already seen may be left out
     valid = sorted(
-        (r.seq, r.id, r.timestamp) for r in sensors.clean_readings(spark, small_dir).collect()
+        (r.seq, r.id, r.timestamp) for r in sensors.clean_readings(spark, base_dir).collect()
     )
     seen, late_windows = None, set()
     for seq, sid, ts in valid:
@@ -103,10 +97,36 @@ def test_flagship_stream_matches_batch_except_late(spark, small_dir, scratch):
     for key in want:
         if key not in late_windows:
             assert key in got
+
+
+def test_flagship_stream_matches_batch_except_late(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage_readings(small_dir, src)
+    paths = StreamPaths.under(os.path.join(scratch, "avg"))
+    sensor_streams.run_average_temperature(
+        spark, src, paths, StreamPaths.under(os.path.join(scratch, "bad")), max_files_per_trigger=1
+    )
+    assert_averages_but_late_ones(spark, small_dir, paths.output)
     bad = spark.read.parquet(os.path.join(scratch, "bad", "output"))
     assert bad.count() == sensors.readings_reject_report(spark, small_dir).agg(F.sum("rows")).first()[0]
 
 
+def test_flagship_stream_loses_and_repeats_no_window_on_restart(spark, small_dir, scratch):
+    src = os.path.join(scratch, "src")
+    stage_readings(small_dir, src, parts=5)
+    held = sorted(os.listdir(src))[2:]
+    for name in held:
+        os.rename(os.path.join(src, name), os.path.join(scratch, name))
+    paths = StreamPaths.under(os.path.join(scratch, "avg"))
+    sensor_streams.run_average_temperature(spark, src, paths, max_files_per_trigger=1)
+    before = spark.read.parquet(paths.output).count()
+    for name in held:
+        os.rename(os.path.join(scratch, name), os.path.join(src, name))
+    sensor_streams.run_average_temperature(spark, src, paths, max_files_per_trigger=1)
+    assert 0 < before < spark.read.parquet(paths.output).count()
+    assert_averages_but_late_ones(spark, small_dir, paths.output)
+
+
 def test_dedup_stream_equals_ingest_after_restart(spark, small_dir, scratch):
     src = os.path.join(scratch, "src")
     stage_readings(small_dir, src, parts=4)
@@ -129,11 +149,33 @@ def test_registered_dedup_stream(spark, small_dir):
 
 def test_hottest_upsert_stream(spark, small_dir, scratch):
     src = os.path.join(scratch, "src")
-    stage_readings(small_dir, src)
-    out = sensor_streams.run_hottest_per_sensor(
-        spark, src, StreamPaths.under(os.path.join(scratch, "hot")), max_files_per_trigger=1
-    ).where(F.col("id") != SENTINEL)
-    assert_same_rows(rows_of_spark(out), rows_of_spark(sensors.hottest_reading_per_sensor(spark, small_dir)))
+    stage_readings(small_dir, src, parts=6)
+    last = os.path.join(src, "part-005.parquet")
+    os.rename(last, os.path.join(scratch, "held.parquet"))
+    paths = StreamPaths.under(os.path.join(scratch, "hot"))
+    want = rows_of_spark(sensors.hottest_reading_per_sensor(spark, small_dir))
+    sensor_streams.run_hottest_per_sensor(spark, src, paths, max_files_per_trigger=1)
+    folders = [name for name in os.listdir(paths.output) if name.startswith("batch_id=")]
+    assert len(folders) == 2
+    newest = max(folders, key=lambda name: int(name.partition("=")[2]))
+    ids = [r.id for r in spark.read.parquet(os.path.join(paths.output, newest)).collect()]
+    assert len(ids) == len(set(ids)) > 1
+    os.rename(os.path.join(scratch, "held.parquet"), last)
+    out = sensor_streams.run_hottest_per_sensor(spark, src, paths, max_files_per_trigger=1)
+    assert_same_rows(rows_of_spark(out.where(F.col("id") != SENTINEL)), want)
+
+
+def test_replayed_upserts_change_nothing(spark, scratch):
+    schema = "id string, seq long, timestamp long, temperature double"
+    first = spark.createDataFrame([("a", 1, 10, 50.0), ("b", 2, 11, 60.0)], schema)
+    second = spark.createDataFrame([("a", 3, 12, 55.0)], schema)
+    table = os.path.join(scratch, "table")
+    write = sensor_streams.upsert_batches(table)
+    for number, batch in enumerate([first, second, first.limit(0)]):
+        write(batch, number)
+    sensor_streams.upsert_batches(table)(first.limit(0), 2)
+    got = sorted(tuple(r) for r in sensor_streams.read_upserted(spark, table).collect())
+    assert got == [("a", 3, 12, 55.0), ("b", 2, 11, 60.0)]
 
 
 def test_hottest_so_far_stream_in_time_order(spark, small_dir, scratch):
