@@ -4,7 +4,8 @@ Lines go down a tree of fixed depth: first by their number of words, then by
 their leading words, with words that hold a digit counted as one field.  In a
 leaf, a word that few documents have at its place becomes a field as well.
 What is left is the line's template, so lines that differ only in their fields
-share one.
+share one.  A line that is mostly fields, such as a row of numbers, is its own
+template.
 
 A template recurs if enough documents hold it that differ elsewhere.  Copies
 of one document share all their lines; to tell them from documents with a
@@ -51,7 +52,7 @@ class Lines:
         hashes = hash_words(data, words)
         digits = np.zeros(len(data) + 1, np.int64)
         np.cumsum((data >= 48) & (data <= 57), out=digits[1:])
-        self.words = np.where(digits[words.end] > digits[words.start], _FIELD, hashes)
+        field = digits[words.end] > digits[words.start]
         owner = words.owner()
         breaks = np.flatnonzero(data == 10)
         line = np.searchsorted(breaks, words.start)
@@ -59,6 +60,11 @@ class Lines:
         new[1:] = (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])
         self.first = np.flatnonzero(new)
         self.count = np.diff(self.first, append=len(hashes))
+        if len(hashes):
+            # A line that is mostly numbers has no template but itself.
+            fields = np.add.reduceat(field.astype(np.int64), self.first)
+            field &= np.repeat(fields * 2 <= self.count, self.count)
+        self.words = np.where(field, _FIELD, hashes)
         self.owner = owner[self.first]
         self.number = line[self.first] - np.searchsorted(breaks, offsets[:-1])[self.owner]
         self.sketch = self._sketches(hashes, words)[self.owner]

@@ -108,11 +108,14 @@ def test_recurring_templates_go_and_copies_stay(spark):
     rows = [(n, " ".join(prose(n, 40)) + "\n" + footer.format(n) + "\n") for n in range(8)]
     copy = " ".join(prose(99, 30)) + "\n" + " ".join(prose(98, 30))
     rows += [(n, copy) for n in range(20, 30)] + [(40, None), (41, "")]
+    rows += [(n, f"{n} {n + 1} {n * 7}\n{n / 8} total") for n in range(50, 60)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents).collect()}
     assert len(got) == len(rows)
     for number, text in rows:
-        if number < 8:
+        if number >= 50:  # rows of numbers stay; the line "<number> total" recurs
+            assert got[number].text == text.split("\n")[0]
+        elif number < 8:
             assert got[number].text == text.split("\n")[0] + "\n" and got[number].n_dropped == 1
         else:
             assert got[number].text == text and got[number].n_dropped == 0
