@@ -8,9 +8,9 @@ share one.  A line that is mostly fields, such as a row of numbers, is its own
 template.
 
 A template recurs if enough documents hold it that differ elsewhere.  Copies
-of one document share all their lines; to tell them from documents with a
-common footer, every document has a sketch (its smallest shingle hash), and at
-least half of the documents with the template must have sketches of their own.
+and near copies of one document share most of their lines; to tell them from
+documents with a common footer, every document has a sketch of its shingles.
+Documents with mostly the same sketch count once, however many they are.
 
 Edge cases: a null or empty text has no lines; blank lines are never dropped.
 A text that loses all its lines is empty, not null.  Repeated rows keep their
@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smokesignal.llm.textbuffer import (
-    Words,
     find_words,
     hash_runs,
     hash_words,
@@ -41,7 +40,9 @@ from smokesignal.session import materialize
 DEPTH = 3
 _FIELD = np.uint64(0x5F4649454C445F5F)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LAST = np.uint64(2**64 - 1)
+#: Values of a sketch; documents that agree in half of them are near copies.
+SAMPLES = 32
+_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class Lines:
@@ -67,19 +68,29 @@ class Lines:
         self.words = np.where(field, _FIELD, hashes)
         self.owner = owner[self.first]
         self.number = line[self.first] - np.searchsorted(breaks, offsets[:-1])[self.owner]
-        self.sketch = self._sketches(hashes, words)[self.owner]
-
-    def _sketches(self, hashes: np.ndarray, words: Words) -> np.ndarray:
-        """The smallest three-word shingle hash of every text."""
-        runs = np.concatenate([hash_runs(hashes, 3), np.full(min(2, len(hashes)), _LAST)])
-        full = np.flatnonzero(np.diff(words.first))
-        ends = words.first[full + 1]
-        runs[ends - 1] = hashes[ends - 1] | np.uint64(1 << 63)
-        two = ends[ends - words.first[full] > 1] - 2
-        runs[two] = _LAST
-        result = np.zeros(len(words.first) - 1, np.uint64)
-        if len(full):
-            result[full] = np.minimum.reduceat(runs, words.first[full])
+        self._hashes, self._texts = hashes, words.first
+
+    def _shingles(self) -> np.ndarray:
+        """A hash of every word with the two after it, as far as the text goes."""
+        hashes, first = self._hashes, self._texts
+        runs = np.concatenate([hash_runs(hashes, 3), hashes[-2:]])[: len(hashes)]
+        ends = first[1:][np.diff(first) > 0]
+        runs[ends - 1] = mix(hashes[ends - 1])
+        two = first[1:][np.diff(first) > 1]
+        runs[two - 2] = mix(hashes[two - 2] * _STEP + hashes[two - 1])
+        return runs
+
+    def sketches(self) -> np.ndarray:
+        """For every line, one byte of each of the smallest shingle hashes of its text."""
+        result = np.zeros((len(self.first), SAMPLES), np.uint8)
+        if not len(self.first):
+            return result
+        runs = self._shingles()
+        text = np.flatnonzero(np.diff(self.owner, prepend=-1))
+        lines = np.diff(text, append=len(self.owner))
+        for number, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat(runs * factor, self.first[text])
+            result[:, number] = np.repeat(least.astype(np.uint8), lines)
         return result
 
     def leaves(self) -> np.ndarray:
@@ -102,6 +113,13 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
+def _binary(values: np.ndarray) -> pa.Array:
+    """One binary value per row of a table of bytes."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
+
+
 def _parse(rows: DataFrame) -> DataFrame:
     """One row per non-blank line with its leaf and keys."""
 
@@ -111,14 +129,14 @@ def _parse(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(
                 {
                     "row_key": part.column("row_key").take(pa.array(lines.owner)),
-                    "sketch": _signed(lines.sketch),
+                    "sketch": _binary(lines.sketches()),
                     "line": pa.array(lines.number.astype(np.int32)),
                     "leaf": _signed(lines.leaves()),
                     "line_key": _signed(lines.keys()),
                 }
             )
 
-    return rows.mapInArrow(run, "row_key long, sketch long, line int, leaf long, line_key long")
+    return rows.mapInArrow(run, "row_key long, sketch binary, line int, leaf long, line_key long")
 
 
 def _words_of(rows: DataFrame) -> DataFrame:
@@ -181,6 +199,51 @@ def _templates(rows: DataFrame, lines: DataFrame, documents: int) -> DataFrame:
     )
 
 
+def unlike(sketches: np.ndarray, most: int) -> list[int]:
+    """Up to ``most`` rows, in order, of which no two are near copies."""
+    chosen: list[int] = []
+    left = np.arange(len(sketches))
+    while len(left) and len(chosen) < most:
+        chosen.append(int(left[0]))
+        same = (sketches[left] == sketches[left[0]]).sum(1)
+        left = left[same * 2 < SAMPLES]
+    return chosen
+
+
+def _recurring(lines: DataFrame, documents: int) -> DataFrame:
+    """Templates that at least ``documents`` documents hold, near copies counted once.
+
+    Each task first keeps a few unlike sketches of a frequent template, so what
+    is collected per template stays small.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            first = np.flatnonzero(np.diff(batch.column("template").to_numpy(), prepend=0))
+            first = np.union1d(first, [0])
+            size = np.diff(first, append=batch.num_rows)
+            keep = np.repeat(size <= documents, size)
+            sketches = text_bytes(batch.column("sketch"))[0].reshape(-1, SAMPLES)
+            for low, count in zip(first[size > documents], size[size > documents], strict=True):
+                keep[low + np.array(unlike(sketches[low : low + count], documents))] = True
+            yield batch.filter(pa.array(keep))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                len(unlike(np.frombuffer(b"".join(s), np.uint8).reshape(-1, SAMPLES), documents))
+                for s in batch.column("sketches").to_pylist()
+            ]
+            yield batch.select(["template"]).filter(pa.array(np.array(found, int) >= documents))
+
+    held = lines.select("template", "sketch").distinct().sortWithinPartitions("template", "sketch")
+    held = held.mapInArrow(thin, "template long, sketch binary")
+    held = held.groupBy("template").agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
+    return held.where(F.size("sketches") >= documents).mapInArrow(judge, "template long")
+
+
 def recurring_lines(rows: DataFrame, documents: int) -> DataFrame:
     """``(row_key, dropped)``: line numbers of each row with a recurring template."""
     lines = materialize(_parse(rows))
@@ -190,16 +253,7 @@ def recurring_lines(rows: DataFrame, documents: int) -> DataFrame:
             "row_key", "sketch", "line", F.coalesce("template", "line_key").alias("template")
         )
     )
-    recurring = (
-        lines.groupBy("template", "sketch", "row_key")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("template", "sketch")
-        .agg(F.count("*").alias("holders"))
-        .groupBy("template")
-        .agg(F.count("*").alias("different"), F.sum("holders").alias("holders"))
-        .where((F.col("different") >= documents) & (F.col("different") * 2 >= F.col("holders")))
-        .select("template")
-    )
+    recurring = _recurring(lines, documents)
     return lines.join(recurring, "template").groupBy("row_key").agg(
         F.collect_set("line").alias("dropped")
     )

@@ -121,6 +121,18 @@ def test_recurring_templates_go_and_copies_stay(spark):
             assert got[number].text == text and got[number].n_dropped == 0
 
 
+def test_many_copies_with_a_footer_do_not_keep_it(spark):
+    footer = "\nAll pages of this site are free to read"
+    rows = [(n, " ".join(prose(n, 40)) + footer) for n in range(10)]
+    rows += [(n, " ".join(prose(99, 40)) + footer) for n in range(100, 140)]
+    near = prose(98, 60)
+    changed = [[*near[:n], "new", *near[n + 1 :]] for n in range(40)]
+    rows += [(200 + n, " ".join(w[:30]) + "\n" + " ".join(w[30:])) for n, w in enumerate(changed)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for row in line_templates.drop_recurring_lines(documents).collect():
+        assert row.n_dropped == (row.doc_id < 200)
+
+
 def test_personal_data_equals_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
