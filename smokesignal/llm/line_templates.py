@@ -9,8 +9,9 @@ template.
 
 A template recurs if enough documents hold it that differ elsewhere.  Copies
 and near copies of one document share most of their lines; to tell them from
-documents with a common footer, every document has a sketch of its shingles.
-Documents with mostly the same sketch count once, however many they are.
+documents with a common footer, every line has a sketch of the shingles in the
+rest of its document.  Documents with mostly the same sketch count once, however
+many they are.
 
 Edge cases: a null or empty text has no lines; blank lines are never dropped.
 A text that loses all its lines is empty, not null.  Repeated rows keep their
@@ -40,6 +41,7 @@ from smokesignal.session import materialize
 DEPTH = 3
 _FIELD = np.uint64(0x5F4649454C445F5F)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LAST = np.uint64(2**64 - 1)
 #: Values of a sketch; documents that agree in half of them are near copies.
 SAMPLES = 32
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -81,16 +83,34 @@ class Lines:
         return runs
 
     def sketches(self) -> np.ndarray:
-        """For every line, one byte of each of the smallest shingle hashes of its text."""
+        """For every line, one byte of each of the smallest shingle hashes of the other lines.
+
+        Lines equal to it are left out with it.  Where no others remain, the
+        line itself is taken.
+        """
         result = np.zeros((len(self.first), SAMPLES), np.uint8)
         if not len(self.first):
             return result
-        runs = self._shingles()
-        text = np.flatnonzero(np.diff(self.owner, prepend=-1))
-        lines = np.diff(text, append=len(self.owner))
-        for number, factor in enumerate(_FACTORS):
-            least = np.minimum.reduceat(runs * factor, self.first[text])
-            result[:, number] = np.repeat(least.astype(np.uint8), lines)
+        runs, keys = self._shingles(), self.keys()
+        order = np.lexsort((keys, self.owner))
+        new = np.diff(self.owner[order], prepend=-1) != 0
+        text = np.cumsum(new) - 1
+        new[1:] |= keys[order][1:] != keys[order][:-1]
+        group = np.flatnonzero(new)
+        text = text[group]
+        start = np.flatnonzero(np.diff(text, prepend=-1))
+        number = np.empty(len(order), np.int64)
+        number[order] = np.cumsum(new) - 1
+        for sample, factor in enumerate(_FACTORS):
+            own = np.minimum.reduceat(runs * factor, self.first)
+            own = np.minimum.reduceat(own[order], group)
+            least = np.minimum.reduceat(own, start)[text]
+            # Without the line that holds the smallest hash, the next one counts.
+            holds = own == least
+            only = holds & (np.add.reduceat(holds.astype(np.int64), start)[text] == 1)
+            second = np.minimum.reduceat(np.where(only, _LAST, own), start)[text]
+            rest = np.where(only & (second != _LAST), second, least)
+            result[:, sample] = rest.astype(np.uint8)[number]
         return result
 
     def leaves(self) -> np.ndarray:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -19,6 +20,7 @@ from smokesignal.llm import (
     quality,
     repeated_passages,
 )
+from smokesignal.llm.textbuffer import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, tokens string, kept string"
@@ -133,6 +135,23 @@ def test_many_copies_with_a_footer_do_not_keep_it(spark):
         assert row.n_dropped == (row.doc_id < 200)
 
 
+def test_long_passage_in_short_documents_goes(spark):
+    passage = " ".join(prose(97, 60))
+    rows = [(n, " ".join(prose(n, 20)) + "\n" + passage) for n in range(6)]
+    documents = spark.createDataFrame([*rows, (9, passage)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents).collect()}
+    assert got == {n: text.split("\n")[0] for n, text in rows} | {9: ""}
+
+
+def test_sketches_leave_out_the_line_itself():
+    own = ["a b c d e", "a b c d e", "f g h", "i", "k l"]
+    texts = ["\n".join(own), "x y z", "", "\n".join(["other words here", *own[2:]])]
+    lines = line_templates.Lines(*text_bytes(pa.array(texts)))
+    got = lines.sketches()
+    assert (got[0] == got[1]).all() and not (got[0] == got[2]).all()
+    assert (got[0] == got[6]).all()  # both texts agree but for these lines
+
+
 def test_personal_data_equals_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
