@@ -2,7 +2,7 @@
 
 Documents are cut into overlapping passages.  A passage is a TF-IDF vector over
 the telling words of the benchmark: those of each item that the fewest
-passages hold.  A randomised singular value decomposition of all passages,
+passages hold, but some do.  A randomised singular value decomposition of all passages,
 summed up over the cluster, gives latent directions of words that occur
 together.  Passages near an item in the latent space are candidates, and a
 candidate counts if it holds most of the item's words in order (the longest
@@ -121,6 +121,8 @@ def _telling_words(rows: DataFrame, hashes: np.ndarray, first: np.ndarray) -> Vo
     chosen = []
     for low, high in zip(first[:-1], first[1:], strict=True):
         own = np.unique(number[low:high])
+        # Words that no passage holds find nothing, and reworded copies lack some.
+        own = own[spread[own] > 0] if spread[own].any() else own
         own = own[np.argsort(spread[own], kind="stable")[:TELLING_WORDS]]
         rare = spread[own] <= COMMON * spread[-1]
         chosen.append(own[rare | (np.arange(len(own)) < LEAST_TELLING)])
@@ -223,7 +225,7 @@ def _search(rows: DataFrame, items: pa.Table, share: float, half_share: float) -
     def judge(item: int, text: list[int]) -> tuple[float, bool]:
         sequence, answer = sequences[item], answers[item]
         overlap = common_words(sequence, text) / len(sequence)
-        return overlap, common_words(answer, text[-len(sequence) - STEP :]) == len(answer)
+        return overlap, common_words(answer, text) == len(answer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):

@@ -220,6 +220,9 @@ def test_benchmark_items_are_found_exact_and_reworded(spark):
     leak = items[3][1].split()
     leak[5], leak[12], leak[20] = "other", "words", "here"
     rows = [(n, " ".join(prose(n, 200, 100_000))) for n in range(30)]
+    reworded = [f"other{n}" if n < 24 and n % 2 else w for n, w in enumerate(items[11][1].split())]
+    rows += [(60, " ".join(reworded + prose(60, 200, 100_000)))]
+    rows += [(61, " ".join(prose(61, 120, 100_000) + reworded + prose(62, 80, 100_000)))]
     rows += [
         (50, " ".join(prose(50, 70)) + " " + items[7][1] + " " + " ".join(prose(51, 70))),
         (51, " ".join(leak).upper()), (52, None), (53, ""),
@@ -227,6 +230,6 @@ def test_benchmark_items_are_found_exact_and_reworded(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_leaks.benchmark_leaks(documents, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(50, 7), (51, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(50, 7), (51, 3), (60, 11), (61, 11)]
     assert benchmark_leaks.benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
