@@ -2,7 +2,8 @@
 
 Base kinds are found by exact patterns: e-mail addresses, IPv4 addresses,
 payment cards (12 to 19 digits that pass the Luhn check) and international
-phone numbers.  Bank account numbers (IBAN, confirmed modulo 97) come on top.
+phone numbers.  Bank account numbers (IBAN, of the length that their country
+prescribes and confirmed modulo 97) come on top.
 Each span has a score: a prior for its kind, more for a passed checksum, and
 more or less for words near it that speak for or against the kind.
 
@@ -35,7 +36,19 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 #: Words near a span that speak for its kind, or for a harmless number.
 CONTEXT = {
@@ -83,6 +96,25 @@ def _matches(pattern: re.Pattern, confirms: Callable[[str], bool]):
     return find
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without a word in capitals or digits that follows them."""
+    at = 0
+    while match := _IBAN.search(text, at):
+        start, at = match.start(), match.start() + 1
+        places = [n for n in range(start, match.end()) if text[n] != " "]
+        length = _IBAN_LENGTHS.get(match[0][:2])
+        # Of a country without a known length, the longest number that is confirmed.
+        for size in [length] if length else range(len(places), 14, -1):
+            if size > len(places):
+                break
+            end = places[size - 1] + 1
+            whole = not (text[end : end + 1].isascii() and text[end : end + 1].isalnum())
+            if whole and mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                at = end
+                break
+
+
 def _digits(value: str) -> str:
     return "".join(c for c in value if c in "0123456789")
 
@@ -97,7 +129,7 @@ _FINDERS = {
     "ip": _matches(_ADDRESS, _is_address),
     "card": _matches(_CARD, lambda v: 12 <= len(d := _digits(v)) <= 19 and luhn(d)),
     "phone": _matches(_PHONE, lambda v: 9 <= len(_digits(v)) <= 15),
-    "iban": _matches(_IBAN, lambda v: 15 <= len(a := v.replace(" ", "")) <= 34 and mod97(a)),
+    "iban": _accounts,
 }
 
 

@@ -183,6 +183,25 @@ def test_checksums_and_context_of_personal_data(spark):
     assert sorted(len(r.spans) for r in personal_data.add_spans(rows).collect()) == [0, 0, 2]
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers, not real accounts; XX is made up for the test.
+    numbers = [
+        "ES91 2100 0418 4502 0005 1332",
+        "AT611904300234573201",
+        "DE89 3704 0044 0532 0130 00",
+        "NO93 8601 1117 947",
+        "BE68 5390 0754 7034",
+    ]
+    made_up = next(n for k in range(98) if personal_data.mod97(n := f"XX{k:02}111122223333"))
+    for after in ("", " BIC", " BIC CODE", " 12", ", x", " " + numbers[0]):
+        for number in [*numbers, made_up]:
+            text = f"to {number}{after}"
+            spans = [s for s in personal_data.find_spans(text) if s["kind"] == "iban"]
+            assert text[spans[0]["start"] : spans[0]["end"]] == number
+            assert len(spans) == 1 + (after[1:] == numbers[0])
+    assert not [s for s in personal_data.find_spans(numbers[1] + "7") if s["kind"] == "iban"]
+
+
 def test_quality_separates_held_out_documents(spark):
     rows, labels = [], []
     for number in range(400):
