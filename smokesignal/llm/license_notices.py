@@ -3,7 +3,8 @@
 A template is aligned with a stretch of a document: words that occur once in
 both are anchors, the longest run of anchors in the same order is kept, and
 the gaps between them are aligned the same way.  The share of the template's
-words that are aligned is its coverage.
+words that are aligned is its coverage.  The words that name the license and its
+version must all be aligned, so a notice is never taken for that of another one.
 
 Only stretches around a template's rarest words in the document are aligned,
 so a long text costs no more than the license words it holds.
@@ -19,16 +20,66 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from smokesignal.llm.textbuffer import text_slices
 
-#: Public license notices and short license texts, by SPDX identifier.
+#: Names of licenses in short notices, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "BSD-2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "BSD-3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": [
+        "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0",
+        "Mozilla Public License 2.0", "MPL 2.0",
+    ],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": [
+        "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0",
+        "Eclipse Public License, version 2.0", "EPL 2.0",
+    ],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL 1.0"],
+    "Zlib": ["zlib License"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, version 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0", "CDDL 1.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2", "EUPL 1.2", "EUPL, Version 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "OFL 1.1"],
+}
+_GNU = {
+    "GPL": ("GNU General Public License", "2 3"),
+    "LGPL": ("GNU Lesser General Public License", "2.1 3"),
+    "AGPL": ("GNU Affero General Public License", "3"),
+}
+_CREATIVE = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_LEADS = (
+    "Released under the {",
+    "Licensed under the {",
+    "{This work is licensed under the ",
+    "under the terms of the {",
+)
+_CREATIVE_LEADS = ("Licensed under {", "Licensed under a {", "{This work is licensed under a ")
+
+#: License notices and texts, by SPDX identifier.  Words in braces name the license
+#: and its version: they must all be there, one after the other.
 TEMPLATES = {
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the Software), to deal in the Software "
         "without restriction, including without limitation the rights to use, copy, modify, "
@@ -36,26 +87,59 @@ TEMPLATES = {
         "permit persons to whom the Software is furnished to do so",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
+        "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, {provided that} the above copyright notice and this "
+        "permission notice appear in all copies.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
+    ],
+    "CC0-1.0": [
+        "The person who associated a work with this deed has {dedicated the work to the public "
+        "domain} by waiving all of his or her rights to the work worldwide under copyright law",
+    ],
+    "Unlicense": ["This is {free and unencumbered software} released into the public domain."],
     "All rights reserved": ["All rights reserved."],
 }
 
+
+def _add_named_notices() -> None:
+    """Add the short notices, and those of license families, to the templates."""
+    for short, (name, versions) in _GNU.items():
+        for version in versions.split():
+            full = version if "." in version else f"{version}.0"
+            spdx = f"{short}-{full}"
+            NAMES[spdx] = [f"{name}, version {version}", f"{name} v{version}", f"GNU {short} version {version}"]
+            NAMES[spdx] += [f"{name} v{full}", f"{name} {full}", f"{short} {full}", f"{short}v{version}"]
+            NAMES[spdx] += [f"{short} v{version}", f"{short} version {version}", f"{short} {version}"]
+            TEMPLATES[spdx] = [
+                f"This program is free software: you can redistribute it and/or modify it under the "
+                f"terms of the {{{name}}} as published by the Free Software Foundation, either "
+                f"{{version {version}}} of the License, or (at your option) any later version."
+            ]
+    for spdx, names in NAMES.items():
+        notices = [f"{lead}{name}}}" for name in names for lead in _LEADS]
+        TEMPLATES[spdx] = [*TEMPLATES.get(spdx, []), *notices]
+    for short, name in _CREATIVE.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            named = (f"CC {short} {version}", f"Creative Commons {name} {version}")
+            notices = [f"{lead}{n}}}" for n in named for lead in _CREATIVE_LEADS]
+            TEMPLATES[f"CC-{short}-{version}"] = notices
+
+
+_add_named_notices()
+
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 FOUND = "license string, coverage double, start int, end int"
@@ -118,15 +202,29 @@ def _anchors(text, template, a, b, c, d) -> list[tuple[int, int]]:
     return result[::-1]
 
 
+def _named(text: str) -> list[range]:
+    """The places of the words in each pair of braces."""
+    parts = re.split(r"[{}]", text)
+    ends = list(accumulate(len(words_of(part)) for part in parts))
+    return [range(ends[n - 1], ends[n]) for n in range(1, len(parts), 2)]
+
+
 class NoticeFinder:
     """Searches texts for all templates."""
 
     def __init__(self, templates: dict[str, list[str]], coverage: float):
         self.coverage = coverage
         self.templates = [
-            (name, [w for w, _, _ in words_of(text)]) for name, texts in templates.items() for text in texts
+            (name, [w for w, _, _ in words_of(text)], _named(text))
+            for name, texts in templates.items()
+            for text in texts
         ]
-        self.known = frozenset(w for _, words in self.templates for w in words)
+        self.known = frozenset(w for _, words, _ in self.templates for w in words)
+        #: Templates by the words that a text must hold for them.
+        self.groups: dict[frozenset[str], list] = {}
+        for name, words, named in self.templates:
+            needed = frozenset(words[n] for places in named for n in places)
+            self.groups.setdefault(needed, []).append((name, words, named))
 
     def find(self, text: str) -> list[dict]:
         """Notices by start, no two of them overlapping."""
@@ -136,7 +234,9 @@ class NoticeFinder:
             if word in self.known:
                 places.setdefault(word, []).append(number)
         found = []
-        for name, template in self.templates:
+        held_words = places.keys()
+        possible = [t for needed, group in self.groups.items() if needed <= held_words for t in group]
+        for name, template, named in possible:
             distinct = set(template)
             held = sorted((w for w in distinct if w in places), key=lambda w: (len(places[w]), w))
             allowed = len(distinct) - int(self.coverage * len(distinct))
@@ -151,7 +251,10 @@ class NoticeFinder:
                 low = max(0, number - len(template))
                 part = [w for w, _, _ in words[low : number + len(template) + 1]]
                 pairs = patience(part, template)
-                if len(pairs) >= self.coverage * len(template):
+                at = {b: a for a, b in pairs}
+                if len(pairs) >= self.coverage * len(template) and all(
+                    at.get(n, -1) == at.get(r[0], -1) + n - r[0] >= 0 for r in named for n in r
+                ):
                     first, done = low + pairs[0][0], low + pairs[-1][0]
                     if done - first <= 2 * len(template):
                         found.append((len(pairs), len(pairs) / len(template), name, first, done))

@@ -234,6 +234,34 @@ def test_license_notices_with_changes_and_repeats(spark):
     ]
 
 
+def test_license_notices_name_the_license_and_version():
+    finder = license_notices.NoticeFinder(license_notices.TEMPLATES, 0.8)
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the {} \
+        as published by the Free Software Foundation; either version {} of the License, or (at your option) \
+        any later version."
+    for text, name in {
+        "Released under the BSD License.": "BSD",
+        "Released under the MIT License.": "MIT",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Released under the ISC License": "ISC",
+        "Released under the Unlicense": "Unlicense",
+        "Released under the Eclipse Public License 2.0": "EPL-2.0",
+        "Licensed under the CC0 1.0": "CC0-1.0",
+        gnu.format("GNU General Public License", 2): "GPL-2.0",
+        gnu.format("GNU Lesser General Public License", 2.1): "LGPL-2.1",
+        gnu.format("GNU Affero General Public License", 3): "AGPL-3.0",
+    }.items():
+        found = finder.find("Some words before. " + text + " And some after.")
+        assert [(f["license"], f["coverage"]) for f in found] == [(name, 1.0)], text
+    assert finder.find("Released under the Unknown License.") == []
+
+
 def test_benchmark_items_are_found_exact_and_reworded(spark):
     items = [(n, " ".join(prose(1000 + n, 30))) for n in range(20)] + [(90, None), (91, "too short")]
     leak = items[3][1].split()
