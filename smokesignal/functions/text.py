@@ -112,22 +112,30 @@ def java_string_hash(col: str | Column) -> Column:
 
 
 def double_text(col: str | Column) -> Column:
-    """Shortest decimal text that reads back as the double, such as ``101.0``.
+    """Decimal text of the fewest digits that read back as the double.
 
-    Whole numbers keep one digit after the point.  Values of ten million or
-    more, or below one thousandth, are written in plain decimal notation
-    rather than Java's exponent form.
+    Plain below ten million (``101.0``, one digit after the point at least);
+    from there on one digit before the point and an exponent (``1.25E20``).
+    Infinity is ``Infinity``.
     """
     c = as_col(col)
-    java_text = c.cast("string")
-    digits = F.regexp_replace(F.regexp_extract(java_text, r"^-?([0-9.]+)E", 1), r"\.(0\z)?", "")
-    power = F.regexp_extract(java_text, r"E(-?[0-9]+)", 1).try_cast("int")
-    size = F.length(digits)
-    large = F.concat(
-        F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"),
-        F.lit("."),
-        F.when(size > power + 1, F.substring(digits, power + 2, size)).otherwise("0"),
+    forms = [F.format_string(f"%.{digits}e", c) for digits in range(1, 17)]
+    shortest = F.filter(F.array(*forms), lambda text: text.cast("double") == c)[0]
+    exponent = F.regexp_replace(shortest, r"e\+0?", "E")
+    is_large = (F.abs(c) >= 1e7) & (F.abs(c) < float("inf"))
+    return F.when(is_large, exponent).otherwise(c.cast("string"))
+
+
+def alert_message(
+    id_col: str = "id", ts_col: str = "timestamp", temp_col: str = "temperature"
+) -> Column:
+    """``Risk of fire! SensorReading(id=…, timestamp=…, temperature=…)``."""
+    return F.concat(
+        F.lit("Risk of fire! SensorReading(id="),
+        F.col(id_col),
+        F.lit(", timestamp="),
+        F.col(ts_col).cast("string"),
+        F.lit(", temperature="),
+        double_text(F.col(temp_col)),
+        F.lit(")"),
     )
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(power >= 0, large).otherwise(small))
-    return F.when(java_text.contains("E"), plain).otherwise(java_text)

@@ -3,24 +3,54 @@
 Each job reads its input table as a stream with a declared schema, writes
 through a checkpoint under the session's ``spark.checkpoint.dir`` and
 returns the written table.  Rerunning against the same paths resumes from
-the checkpoint instead of repeating work.
+the checkpoint instead of repeating work.  The tables are taken as all there
+is: once they are read, their last windows are closed too.
+
+Delivered readings can be half an hour late.  Jobs that must decide every one
+of them therefore wait for ``DELIVERY_DELAY`` of event time; a live run would
+choose a shorter delay and lose the late ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smokesignal.functions.text import raw_tokens
+from smokesignal.operators.cleaning import MESSAGE_KEY
+from smokesignal.plans.control import DEFAULT_LITERAL_SWITCHES, literal_switches
+from smokesignal.plans.sensors import clean_readings
+from smokesignal.session import new_work_dir
 from smokesignal.sources.tables import table_glob
-from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
-from smokesignal.streaming.sensors import run_deduplicated_readings, run_hottest_per_sensor
+from smokesignal.streaming.control import run_fire_alerts, run_gated_readings
+from smokesignal.streaming.runner import (
+    StreamPaths,
+    file_writer,
+    run_available,
+    run_to_end,
+    start,
+)
+from smokesignal.streaming.sensors import (
+    run_average_temperature,
+    run_deduplicated_readings,
+    run_hottest_per_sensor,
+)
+from smokesignal.streaming.stateful import EARLY_WINDOW_OUTPUT, run_early_window_counts
 from smokesignal.streaming.words import (
     archive_stream,
     archive_writer,
     distinct_records_stream,
+    last_records,
     read_archive,
+    run_word_count_sink,
+    sliding_word_count_stream,
     table_topic_stream,
+    windowed_join_stream,
+    with_event_time,
 )
 
+DELIVERY_DELAY = "1 hour"
+
 
 def windowed_sensor_dedup_stream(
     spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
@@ -60,3 +90,129 @@ def hottest_reading_per_sensor_stream(
     """
     paths = paths or StreamPaths.fresh(spark, "hottest_per_sensor")
     return run_hottest_per_sensor(spark, table_glob(base_dir, "readings"), paths)
+
+
+def average_temperature_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Mean Celsius per sensor and second; invalid readings go to ``quarantine``."""
+    paths = paths or StreamPaths.fresh(spark, "average_temperature")
+    rejects = StreamPaths.under(f"{paths.output}_quarantine")
+    readings = table_glob(base_dir, "readings")
+    run_average_temperature(spark, readings, paths, rejects, whole=True)
+    table = spark.read.schema("id STRING, timestamp BIGINT, temperature DOUBLE")
+    return table.parquet(paths.output)
+
+
+def early_window_counts_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Early and final counts of each sensor's 30 s windows."""
+    paths = paths or StreamPaths.fresh(spark, "early_window_counts")
+    run_early_window_counts(spark, table_glob(base_dir, "readings"), paths, whole=True)
+    return spark.read.schema(EARLY_WINDOW_OUTPUT).parquet(paths.output)
+
+
+def fire_alerts_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Alerts for readings above 100 F while the shared smoke level is HIGH."""
+    paths = paths or StreamPaths.fresh(spark, "fire_alerts")
+    readings, levels = (table_glob(base_dir, name) for name in ("readings", "smoke_levels"))
+    run_fire_alerts(spark, readings, levels, paths, disorder=DELIVERY_DELAY, whole=True)
+    return spark.read.schema("seq BIGINT, message STRING, timestamp BIGINT").parquet(paths.output)
+
+
+def _gated(spark: SparkSession, base_dir: str, switches: str, paths: StreamPaths) -> DataFrame:
+    readings = table_glob(base_dir, "readings")
+    run_gated_readings(spark, readings, switches, paths, disorder=DELIVERY_DELAY, whole=True)
+    passed = spark.read.schema("seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE")
+    return passed.parquet(paths.output)
+
+
+def gated_readings_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Readings forwarded while a switch holds their sensor's gate open."""
+    paths = paths or StreamPaths.fresh(spark, "gated_readings")
+    return _gated(spark, base_dir, table_glob(base_dir, "gate_switches"), paths)
+
+
+def literal_switch_gate_stream(
+    spark: SparkSession,
+    base_dir: str,
+    switches: list[tuple[str, int]] | None = None,
+    start: int | None = None,
+    paths: StreamPaths | None = None,
+) -> DataFrame:
+    """Readings let through by literal switches, staged as files and read as a stream.
+
+    All switches ``(id, duration_ms)`` take effect at ``start``, by default the
+    time of the earliest valid reading.
+    """
+    paths = paths or StreamPaths.fresh(spark, "literal_switch_gate")
+    if start is None:
+        start = clean_readings(spark, base_dir).select(F.min("timestamp")).scalar()
+    given = DEFAULT_LITERAL_SWITCHES if switches is None else switches
+    table = literal_switches(spark, given, start)
+    staged = new_work_dir(spark, "literal_switches")
+    table.withColumn("switch_id", F.monotonically_increasing_id()).write.parquet(staged)
+    return _gated(spark, base_dir, staged, paths)
+
+
+_COUNTS = "word STRING, window_start BIGINT, window_end BIGINT, count BIGINT"
+
+
+def word_counts_stream(
+    spark: SparkSession, base_dir: str, topic: str | None = None, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Raw-token counts in 5 s windows sliding each second, of one topic or all."""
+    paths = paths or StreamPaths.fresh(spark, "sliding_word_count")
+    records = table_topic_stream(spark, table_glob(base_dir, "messages"))
+
+    def job(stream: DataFrame):
+        chosen = stream if topic is None else stream.where(F.col("topic") == topic)
+        return file_writer(sliding_word_count_stream(chosen), "parquet", paths.output)
+
+    run_available(records, last_records([topic or ""]), job, paths, whole=True)
+    return spark.read.schema(_COUNTS).parquet(paths.output)
+
+
+def topic_word_count_stream(
+    spark: SparkSession, base_dir: str, topic: str = "lines-a", paths: StreamPaths | None = None
+) -> DataFrame:
+    """Raw-token counts of one subscribed topic."""
+    return word_counts_stream(spark, base_dir, topic, paths)
+
+
+def windowed_word_join_stream(
+    spark: SparkSession,
+    base_dir: str,
+    topic_a: str = "lines-a",
+    topic_b: str = "lines-b",
+    paths: StreamPaths | None = None,
+) -> DataFrame:
+    """Words in both topics within the same 5 s window, counts added."""
+    paths = paths or StreamPaths.fresh(spark, "windowed_word_join")
+    records = table_topic_stream(spark, table_glob(base_dir, "messages"))
+
+    def job(stream: DataFrame):
+        distinct = with_event_time(stream).dropDuplicates([*MESSAGE_KEY, "event_time"])
+        tokens = distinct.select("topic", "event_time", F.explode(raw_tokens("value")).alias("word"))
+        sides = (tokens.where(F.col("topic") == topic) for topic in (topic_a, topic_b))
+        return file_writer(windowed_join_stream(*sides), "parquet", paths.output)
+
+    run_available(records, last_records([topic_a, topic_b]), job, paths, whole=True)
+    table = spark.read.schema("word STRING, stream_label STRING, timestamp BIGINT, count BIGINT")
+    return table.parquet(paths.output)
+
+
+def word_count_sink_stream(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Write windowed word counts as text lines; return them with their windows."""
+    paths = paths or StreamPaths.fresh(spark, "word_count_sink")
+    records = table_topic_stream(spark, table_glob(base_dir, "messages"))
+    run_word_count_sink(spark, records, paths, whole=True)
+    table = spark.read.schema("word STRING, window_end BIGINT, count BIGINT, line STRING")
+    return table.parquet(f"{paths.output}/counts/*")

@@ -8,6 +8,7 @@ result exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,42 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+#: The time of a row that ends an input: the year 2200, in epoch ms (pandas ends in 2262).
+END_OF_TIME = 7_258_118_400_000
+#: A valid reading that ends a stream of readings.
+LAST_READING = {"seq": -1, "id": "", "timestamp": END_OF_TIME, "temperature": 0.0}
+
+
+def run_available(
+    stream: DataFrame,
+    last_rows: list[dict],
+    job: Callable[[DataFrame], DataStreamWriter],
+    paths: StreamPaths,
+    whole: bool = False,
+) -> StreamingQuery:
+    """Run a job over all input that is there, and end the input if that is the whole.
+
+    A stream closes a window only when later rows move the watermark past it,
+    so the end of an input would leave its last windows open.  With ``whole``,
+    ``last_rows`` (dated ``END_OF_TIME``) follow once everything is read, from a
+    folder beside the checkpoint.  They close every window but their own, so
+    nothing of them reaches the output.  Runs can be stopped and repeated; after
+    the end, further input would be late.
+    """
+    spark = stream.sparkSession
+    folder = f"{paths.checkpoint}_end"
+    last = spark.createDataFrame(
+        [tuple(row.get(name) for name in stream.columns) for row in last_rows], stream.schema
+    )
+    last.limit(0).write.mode("ignore").parquet(folder)
+    both = stream.unionByName(spark.readStream.schema(stream.schema).parquet(folder))
+    query = run_to_end(start(job(both), paths))
+    if whole and spark.read.schema(stream.schema).parquet(folder).isEmpty():
+        last.coalesce(1).write.mode("append").parquet(folder)
+        query = run_to_end(start(job(both), paths))
+    return query
+
+
 def file_writer(df: DataFrame, fmt: str, output: str, mode: str = "append") -> DataStreamWriter:
     """A file sink: exactly-once through the sink's own commit log."""
     return df.writeStream.format(fmt).outputMode(mode).option("path", output)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smokesignal.functions.time import event_time
+from smokesignal.functions.time import event_time, window_end
 from smokesignal.operators.cleaning import (
     READING_COLUMNS,
     is_valid_reading,
@@ -28,7 +28,14 @@ from smokesignal.operators.cleaning import (
 from smokesignal.operators.windows import celsius
 from smokesignal.session import delete_folder, matching_folders
 from smokesignal.sources.tables import read_table_stream
-from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
+from smokesignal.streaming.runner import (
+    LAST_READING,
+    StreamPaths,
+    file_writer,
+    run_available,
+    run_to_end,
+    start,
+)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -41,24 +48,25 @@ def average_temperature_stream(
 ) -> DataFrame:
     """Mean Celsius per sensor and tumbling window from a reading stream.
 
-    Valid readings get an event time from ``timestamp``.  The watermark
-    trails the largest event time seen by ``disorder``; a reading whose
-    window has already been emitted is dropped as late.  Copies of a reading
-    are dropped on ``(seq, event_time)`` so their state expires with the
-    watermark.  Output rows: id, timestamp (window end), temperature.
+    Valid readings get the last millisecond of their window as event time, so
+    that all readings of a window are late together: when one at least
+    ``disorder`` past the window's end was seen in an earlier batch.  Copies of
+    a reading are dropped on ``(seq, event_time)`` so their state expires with
+    the watermark.  Output rows: id, timestamp (window end), temperature,
+    readings (how many were averaged).
     """
     readings = (
         raw.where(is_valid_reading())
         .select(*READING_COLUMNS)
-        .withColumn("event_time", event_time("timestamp"))
-        .withWatermark("event_time", disorder)
+        .withColumn("event_time", event_time(window_end("timestamp", window_ms) - 1))
+        .withWatermark("event_time", f"{disorder} 1 millisecond")
         .dropDuplicates(["seq", "event_time"])
     )
     windowed = readings.groupBy(
         "id", F.window("event_time", f"{window_ms} milliseconds").alias("w")
-    ).agg(F.avg(celsius("temperature")).alias("temperature"))
+    ).agg(F.avg(celsius("temperature")).alias("temperature"), F.count("*").alias("readings"))
     return windowed.select(
-        "id", F.unix_millis(F.col("w.end")).alias("timestamp"), "temperature"
+        "id", F.unix_millis(F.col("w.end")).alias("timestamp"), "temperature", "readings"
     )
 
 
@@ -69,22 +77,24 @@ def run_average_temperature(
     quarantine_paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    whole: bool = False,
 ):
     """Stream reading files from ``source`` into a Parquet table of averages.
 
     Results are appended to ``paths.output``; invalid rows, with a reason, go
     to ``quarantine_paths.output`` when given.  Both sinks commit through
     their checkpoints, so a restart neither loses nor repeats windows.
+    ``whole`` treats the files as all there is and closes the last windows.
     """
     raw = read_table_stream(spark, source, "readings", max_files_per_trigger)
-    queries = [
-        start(
-            file_writer(average_temperature_stream(raw), "parquet", paths.output),
-            paths,
-            available_now,
-            "1 second",
-        )
-    ]
+
+    def job(readings: DataFrame):
+        return file_writer(average_temperature_stream(readings), "parquet", paths.output)
+
+    if available_now:
+        queries = [run_available(raw, [LAST_READING], job, paths, whole)]
+    else:
+        queries = [start(job(raw), paths, False, "1 second")]
     if quarantine_paths is not None:
         queries.append(
             start(

@@ -17,6 +17,8 @@ watermark delay is the lateness a record may have and still count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,17 @@ from smokesignal.functions.text import raw_tokens
 from smokesignal.functions.time import epoch_ms
 from smokesignal.operators.cleaning import MESSAGE_KEY
 from smokesignal.sources.tables import MESSAGES
-from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
+from smokesignal.streaming.runner import (
+    END_OF_TIME,
+    StreamPaths,
+    file_writer,
+    run_available,
+    run_to_end,
+    start,
+)
 
 DEFAULT_LATENESS = "3 minutes"
+_LAST_TIME = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=END_OF_TIME)
 
 
 def topic_options(
@@ -74,6 +84,12 @@ def table_topic_stream(
     return reader.parquet(path)
 
 
+def last_records(topics: list[str]) -> list[dict]:
+    """Records that end a finite stream, one per topic that is counted on its own."""
+    place = {"kafka_partition": -1, "topic_offset": -1, "ts": _LAST_TIME, "value": "-"}
+    return [{"topic": topic, **place} for topic in topics]
+
+
 def with_event_time(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Records with ``event_time`` from ``ts`` (to the millisecond) and a watermark."""
     return records.withColumn("event_time", F.timestamp_millis(epoch_ms("ts"))).withWatermark(
@@ -265,22 +281,43 @@ def run_sliding_counts_from_line_files(
     return spark.read.parquet(paths.output)
 
 
+def write_counts_and_lines(output: str):
+    """A ``foreachBatch`` function for word counts: a table and the text lines of it.
+
+    Every micro-batch writes the folders named by its id, so that one repeated
+    after a failure replaces what it wrote before.  The table lies in
+    ``counts``, the UTF-8 text files in ``lines``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = f"{output}/counts/batch_id={batch_id}"
+        rows = batch.select("word", "window_end", "count", word_count_line().alias("line"))
+        rows.write.mode("overwrite").parquet(table)
+        lines = batch.sparkSession.read.schema(rows.schema).parquet(table).select("line")
+        lines.write.mode("overwrite").text(f"{output}/lines/batch_id={batch_id}")
+
+    return write
+
+
 def run_word_count_sink(
     spark: SparkSession,
     records: DataFrame,
     paths: StreamPaths,
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
+    whole: bool = False,
 ):
     """Write sliding raw-token counts as ``WordWithCount(word,count)`` text lines.
 
-    The file sink commits each micro-batch through the checkpoint, so after
-    any stop and restart every line is written exactly once.  A continuous
-    run triggers every second.
+    After any stop and restart every line is written exactly once.  A continuous
+    run triggers, and so checkpoints, every second.  ``whole`` treats the records
+    as all there are and closes the last windows.
     """
-    counts = sliding_word_count_stream(records, lateness)
-    lines = counts.select(word_count_line().alias("value"))
-    query = start(file_writer(lines, "text", paths.output), paths, available_now, "1 second")
+
+    def job(stream: DataFrame):
+        counts = sliding_word_count_stream(stream, lateness)
+        return counts.writeStream.foreachBatch(write_counts_and_lines(paths.output))
+
     if available_now:
-        run_to_end(query)
-    return query
+        return run_available(records, last_records([""]), job, paths, whole)
+    return start(job(records), paths, False, "1 second")

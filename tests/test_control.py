@@ -71,8 +71,12 @@ def test_empty_literal_table_lets_nothing_through(spark, odd_dir):
     assert control.literal_switch_gate(spark, odd_dir, switches=[], start=0).isEmpty()
 
 
-def test_temperature_text_of_extreme_values(spark):
-    values = [1e20, -2.5e22, 1.25e-5, 12345678.25, 101.0]
-    rows = spark.createDataFrame([(v,) for v in values], "t double")
-    texts = [r[0] for r in rows.select(double_text("t")).collect()]
-    assert texts == ["100000000000000000000.0", "-25000000000000000000000.0", "0.0000125", "12345678.25", "101.0"]
+def test_temperature_text_has_the_fewest_digits(spark):
+    texts = {
+        "1.0E7": 1e7, "1.25E20": 1.25e20, "-2.5E22": -2.5e22, "2.0E23": 2e23, "1.0E100": 1e100,
+        "1.234567825E7": 12345678.25, "1.7976931348623157E308": 1.7976931348623157e308,
+        "9999999.5": 9999999.5, "101.0": 101.0, "100.57": 100.57, "Infinity": float("inf"),
+    }
+    rows = spark.createDataFrame([(v, t) for t, v in texts.items()], "t double, expected string")
+    wrong = rows.where(double_text("t") != F.col("expected")).collect()
+    assert wrong == []

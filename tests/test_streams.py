@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
@@ -311,14 +312,43 @@ def test_topic_options():
 
 def test_word_count_text_sink(spark, small_dir, scratch):
     src = os.path.join(scratch, "src")
-    stage_messages(small_dir, src)
-    records = word_streams.table_topic_stream(spark, src, max_files_per_trigger=1)
+    stage(read_arrow(small_dir, "messages"), src, 3, ["ts"])
+    last = os.path.join(src, "part-002.parquet")
+    os.rename(last, os.path.join(scratch, "held.parquet"))
     paths = StreamPaths.under(os.path.join(scratch, "sink"))
-    word_streams.run_word_count_sink(spark, records, paths)
-    got = {r.value for r in spark.read.text(paths.output).collect()}
-    got = {line for line in got if not line.startswith(f"WordWithCount({SENTINEL},")}
-    want = {r.line for r in words.windowed_word_count_lines(spark, small_dir).collect()}
-    assert got == want
+
+    def records():
+        return word_streams.table_topic_stream(spark, src, max_files_per_trigger=1)
+
+    word_streams.run_word_count_sink(spark, records(), paths)
+    os.rename(os.path.join(scratch, "held.parquet"), last)
+    word_streams.run_word_count_sink(spark, records(), paths, whole=True)
+    got = [r.value for r in spark.read.text(f"{paths.output}/lines").collect()]
+    want = [r.line for r in words.windowed_word_count_lines(spark, small_dir).collect()]
+    assert sorted(got) == sorted(want)
+
+
+STREAMED = {
+    "early_window_counts_stream": None,
+    "average_temperature_stream": sensors.avg_temperature_per_second,
+    "fire_alerts_stream": control.fire_alerts,
+    "gated_readings_stream": control.gated_readings,
+    "literal_switch_gate_stream": control.literal_switch_gate,
+    "word_counts_stream": words.sliding_word_count,
+    "topic_word_count_stream": words.topic_sliding_word_count,
+    "windowed_word_join_stream": words.windowed_word_join,
+    "word_count_sink_stream": words.windowed_word_count_lines,
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_over_whole_tables_return_every_window(spark, odd_dir, name):
+    got = getattr(streams, name)(spark, odd_dir)
+    if name == "early_window_counts_stream":
+        finals = sensors.early_window_counts(spark, odd_dir).where("is_final")
+        assert_same_rows(rows_of_spark(got.where("is_final")), rows_of_spark(finals))
+    else:
+        assert_same_rows(rows_of_spark(got), rows_of_spark(STREAMED[name](spark, odd_dir)))
 
 
 def stage_by_time(table: pa.Table, folder: str, cuts: list[int], time_col: str = "timestamp") -> None:
