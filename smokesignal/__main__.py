@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from smokesignal.plans import control, retail, rolling, sensors, states, streams, words
+from smokesignal.plans import control, jobs as publishing, reports, retail, rolling, sensors, states, streams, words
 from smokesignal.session import configure, create_session
 
-MODULES = [sensors, control, retail, states, words, rolling, streams]
+MODULES = [sensors, control, retail, states, words, rolling, streams, reports, publishing]
 
 
 def jobs() -> dict[str, object]:

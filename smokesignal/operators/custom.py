@@ -9,6 +9,8 @@ with Python in Arrow batches (``pandas_udf``, ``mapInPandas``,
 * ``filter_rows``: a predicate with parameters.
 * ``flat_map``: a table function emitting any number of rows per input row.
 * ``reduce_groups``: a pairwise reduce per key, folded in a given order.
+* ``combine_groups``: the same for functions that may combine partial results,
+  so that a busy key is reduced in many tasks.
 * ``process_groups``: a whole-group function returning any rows.
 * ``cogroup``: a function of both inputs' rows for each key.
 * ``process_windows``: a function that sees a key, a window's bounds and
@@ -21,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +68,9 @@ def reduce_groups(
 ) -> DataFrame:
     """Fold each group's rows pairwise, in ``order``, to one record.
 
-    ``reduce(a, b)`` takes two records as dicts and returns one.  Use a
-    built-in aggregate where one exists: it combines partially on the map
-    side, which a user fold cannot.
+    ``reduce(a, b)`` takes two records as dicts and returns one.  A whole
+    group goes to one task; where the order does not matter, use
+    ``combine_groups``.
     """
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -80,6 +83,56 @@ def reduce_groups(
     return df.groupBy(*keys).applyInPandas(fold, schema)
 
 
+#: Partial results a task holds before it passes them on.
+HELD_GROUPS = 50_000
+
+
+def combine_groups(
+    df: DataFrame, keys: list[str], reduce: Callable[[dict, dict], dict]
+) -> DataFrame:
+    """Reduce each group to one record, first within every partition.
+
+    ``reduce(a, b)`` takes and returns records with the columns of ``df``, keeps
+    the keys, and gives the same result in any order and grouping.  After the
+    first pass a key has about one record per partition, however many rows it
+    had.
+    """
+
+    def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, dict] = {}
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for row in batch.to_pylist():
+                key = tuple(row[k] for k in keys)
+                held[key] = reduce(held[key], row) if key in held else row
+            if len(held) > HELD_GROUPS:
+                yield pa.RecordBatch.from_pylist(list(held.values()), schema)
+                held = {}
+        if held:
+            yield pa.RecordBatch.from_pylist(list(held.values()), schema)
+
+    def finally_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, key = None, None
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                at = tuple(row[k] for k in keys)
+                if last is not None and at == key:
+                    last = reduce(last, row)
+                    continue
+                if last is not None:
+                    done.append(last)
+                last, key = row, at
+            schema = batch.schema
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if last is not None:
+            yield pa.RecordBatch.from_pylist([last], schema)
+
+    partial = df.mapInArrow(partly, df.schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(finally_, df.schema)
+
+
 def process_groups(
     df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
-from smokesignal.operators.cleaning import MESSAGE_KEY
+from smokesignal.operators.cleaning import MESSAGE_KEY, is_valid_reading
 from smokesignal.plans.control import DEFAULT_LITERAL_SWITCHES, literal_switches
 from smokesignal.plans.sensors import clean_readings
 from smokesignal.session import new_work_dir
-from smokesignal.sources.tables import table_glob
+from smokesignal.sources.tables import read_table, table_glob
 from smokesignal.streaming.control import run_fire_alerts, run_gated_readings
 from smokesignal.streaming.runner import (
     StreamPaths,
@@ -104,6 +104,35 @@ def average_temperature_stream(
     return table.parquet(paths.output)
 
 
+def average_stream_account(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Where every delivered reading of the average stream went, as one row.
+
+    Each published average tells how many readings it holds; valid readings in
+    none of them were dropped as late.  The account lies in a table beside the
+    averages and covers all runs of the stream.
+    """
+    paths = paths or StreamPaths.fresh(spark, "average_account")
+    average_temperature_stream(spark, base_dir, paths)
+    averages = spark.read.schema("readings BIGINT").parquet(paths.output)
+    averaged = averages.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("averaged"))
+    valid = F.count_distinct(F.when(is_valid_reading(), F.col("seq")))
+    delivered = read_table(spark, base_dir, "readings").agg(
+        F.count("*").alias("delivered"), F.count_distinct("seq").alias("distinct"), valid.alias("valid")
+    )
+    account = delivered.crossJoin(averaged).select(
+        "delivered",
+        (F.col("delivered") - F.col("distinct")).alias("repeated"),
+        (F.col("distinct") - F.col("valid")).alias("invalid"),
+        "averaged",
+        (F.col("valid") - F.col("averaged")).alias("dropped_late"),
+    )
+    table = f"{paths.output}_account"
+    account.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def early_window_counts_stream(
     spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
 ) -> DataFrame:

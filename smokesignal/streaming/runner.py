@@ -99,6 +99,26 @@ def run_available(
     return query
 
 
+def record_late_rows(spark: SparkSession, query: StreamingQuery, table: str) -> DataFrame:
+    """Add how many rows each micro-batch dropped as late to a table, and return it.
+
+    A stream reports this with its progress, of which Spark keeps the last 100
+    micro-batches: record it at least as often.  Batches already in the table are
+    left out, so it may be recorded at any time, also after a restart.  Copies of a
+    late row count each.  Output: batch_id, rows.
+    """
+    schema = "batch_id BIGINT, rows BIGINT"
+    found = {
+        progress.batchId: sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        for progress in query.recentProgress
+    }
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
+    known = spark.read.schema(schema).parquet(table)
+    new = spark.createDataFrame(sorted(found.items()), schema)
+    new.join(known, "batch_id", "left_anti").write.mode("append").parquet(table)
+    return spark.read.schema(schema).parquet(table)
+
+
 def file_writer(df: DataFrame, fmt: str, output: str, mode: str = "append") -> DataStreamWriter:
     """A file sink: exactly-once through the sink's own commit log."""
     return df.writeStream.format(fmt).outputMode(mode).option("path", output)

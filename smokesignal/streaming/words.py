@@ -189,13 +189,20 @@ def stamp_processing_time(stream: DataFrame, name: str = "event_time") -> DataFr
     """Use the micro-batch's wall-clock time as the time of every row.
 
     All rows of one micro-batch share the time, so processing-time windows
-    and sessions follow arrival rather than the data.  Ingestion time is the
-    same idea with the source's own stamp, such as a Kafka record timestamp
-    or ``_metadata.file_modification_time`` of a file source.
+    and sessions follow arrival rather than the data.
     """
     return stream.withColumn(name, F.current_timestamp())
 
 
+def stamp_file_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
+    """Use the time a row's file was written as its ingestion time.
+
+    For streams straight from a file source.  Unlike the wall clock it stays the
+    same when a micro-batch is repeated.
+    """
+    return stream.withColumn(name, F.col("_metadata.file_modification_time"))
+
+
 def word_count_line(word: str | Column = "word", count: str | Column = "count") -> Column:
     """``WordWithCount(word,count)``, the text line a count sink writes."""
     w = F.col(word) if isinstance(word, str) else word

@@ -345,8 +345,10 @@ STREAMED = {
 def test_streams_over_whole_tables_return_every_window(spark, odd_dir, name):
     got = getattr(streams, name)(spark, odd_dir)
     if name == "early_window_counts_stream":
-        finals = sensors.early_window_counts(spark, odd_dir).where("is_final")
-        assert_same_rows(rows_of_spark(got.where("is_final")), rows_of_spark(finals))
+        batch = sensors.early_window_counts(spark, odd_dir)
+        finals = rows_of_spark(batch.where("is_final"))
+        assert_same_rows(rows_of_spark(got.where("is_final")), finals)
+        assert set(rows_of_spark(got)) <= set(rows_of_spark(batch))
     else:
         assert_same_rows(rows_of_spark(got), rows_of_spark(STREAMED[name](spark, odd_dir)))
 
