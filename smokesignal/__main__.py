@@ -14,10 +14,34 @@ import argparse
 import inspect
 import sys
 
-from smokesignal.plans import control, jobs as publishing, reports, retail, rolling, sensors, states, streams, words
+from smokesignal.plans import (
+    control,
+    customers,
+    monitoring,
+    reports,
+    retail,
+    rolling,
+    sensors,
+    states,
+    streams,
+    words,
+)
+from smokesignal.plans import jobs as publishing
 from smokesignal.session import configure, create_session
 
-MODULES = [sensors, control, retail, states, words, rolling, streams, reports, publishing]
+MODULES = [
+    sensors,
+    control,
+    retail,
+    states,
+    words,
+    rolling,
+    streams,
+    reports,
+    monitoring,
+    customers,
+    publishing,
+]
 
 
 def jobs() -> dict[str, object]:

@@ -224,18 +224,26 @@ def running_aggregates(
     return out.drop(*helper)
 
 
-def range_chunk(col: str | Column, bounds: Column, chunks: int | Column) -> Column:
-    """Chunk number in ``[0, chunks)`` of a value within ``[lo, hi]``.
+def balanced_chunk(df: DataFrame, col: str, rows: int = 1_000_000, least: int = 1) -> Column:
+    """Chunk number of ``col`` such that every chunk holds about ``rows`` rows.
 
-    ``bounds`` is a struct column with fields ``lo`` and ``hi``, usually a
-    scalar subquery over the data.  Arithmetic is done in decimal so that
-    large ``bigint`` values cannot overflow.
+    The bounds are sampled quantiles, so neither an outlying value nor gaps
+    between the values leave most rows in one chunk.  There are at least
+    ``least`` chunks; equal values share one.  Reads the column twice.
     """
-    c = as_col(col).cast("decimal(38,0)")
-    n = chunks if isinstance(chunks, Column) else F.lit(chunks)
-    lo = bounds["lo"].cast("decimal(38,0)")
-    span = bounds["hi"].cast("decimal(38,0)") - lo + F.lit(1)
-    return F.floor((c - lo) * n / span).cast("bigint")
+    chunks = max(least, -(-df.count() // rows))
+    shares = [n / chunks for n in range(1, chunks)]
+    if not shares:
+        return F.lit(0)
+    bounds = df.agg(F.percentile_approx(col, shares, max(10_000, 20 * chunks))).first()[0]
+    limits = F.lit(sorted(set(bounds or []))).cast(f"array<{df.schema[col].dataType.simpleString()}>")
+    steps = F.array(*(F.lit(1 << n) for n in range(chunks.bit_length() - 1, -1, -1)))
+
+    def search(found: Column, step: Column) -> Column:
+        passed = F.get(limits, found + step - 1) < F.col(col)
+        return F.when(passed, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), search)
 
 
 def number_merged_intervals(

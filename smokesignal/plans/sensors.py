@@ -24,7 +24,7 @@ from smokesignal.operators.cleaning import (
     valid_readings,
 )
 from smokesignal.operators.percentiles import exact_percentiles
-from smokesignal.operators.prefix import Running, range_chunk, running_aggregates
+from smokesignal.operators.prefix import Running, balanced_chunk, running_aggregates
 from smokesignal.operators.windows import (
     celsius,
     custom_window_aggregate,
@@ -460,25 +460,12 @@ def with_time_seen(readings: DataFrame, chunks: int | None = None) -> DataFrame:
 
     Arrival order is ``seq``.  ``seen`` is the greatest timestamp among the
     readings of any sensor delivered earlier.  The running maximum is
-    split into ranges of ``seq``; the number of ranges grows with the row
-    count (about a million rows each, and at least four per core) unless
-    ``chunks`` is given.
+    split into ranges of ``seq`` of about a million rows each (at least four
+    ranges per core, or ``chunks``).
     Redelivered copies in the input are returned once.
     """
-    stats = readings.agg(
-        F.struct(
-            F.min("seq").alias("lo"),
-            F.max("seq").alias("hi"),
-            F.count("*").alias("n"),
-        )
-    ).scalar()
-    if chunks is None:
-        # about a million rows a chunk, and at least a few chunks per core
-        floor = 4 * readings.sparkSession.sparkContext.defaultParallelism
-        n_chunks = F.greatest(F.lit(floor), F.ceil(stats["n"] / F.lit(1_000_000)))
-    else:
-        n_chunks = F.lit(chunks)
-    chunk = range_chunk("seq", stats, n_chunks)
+    least = chunks or 4 * readings.sparkSession.sparkContext.defaultParallelism
+    chunk = balanced_chunk(readings, "seq", least=least)
     return running_aggregates(
         readings,
         None,

@@ -13,6 +13,7 @@ def test_lists_jobs():
     names = jobs()
     assert "fire_alerts" in names and "avg_temperature_per_second" in names
     assert "clean_readings" in names
+    assert {"sensor_daily_report", "publish_readings", "topic_delivery_audit"} <= set(names)
 
 
 def test_runs_a_job(spark, small_dir, scratch):

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from smokesignal.operators.asof import asof_state, merge_intervals
+from smokesignal.operators.prefix import balanced_chunk
 
 
 facts_strategy = st.lists(
@@ -103,3 +104,17 @@ def test_running_count_with_copies(spark, events, copied, chunk_size):
     for seq, k, t in rows[: len(events)]:
         want = sum(1 for s2, k2, t2 in rows[: len(events)] if k2 == k and (t2, s2) <= (t, seq))
         assert got[seq] == want
+
+
+def test_chunks_are_balanced_whatever_the_values(spark):
+    dense = spark.range(4000).withColumnRenamed("id", "seq")
+    outlier = dense.union(spark.sql("select 1L << 62"))
+    sparse = dense.selectExpr("seq * seq * 1000003 as seq")
+    for rows in (dense, outlier, sparse):
+        sizes = rows.groupBy(balanced_chunk(rows, "seq", 400).alias("chunk")).agg(
+            F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")
+        )
+        found = sizes.orderBy("chunk").collect()
+        assert 10 <= len(found) <= 11 and max(r.n for r in found) <= 410
+        assert all(a.high < b.low for a, b in zip(found, found[1:]))
+    assert rows.limit(0).select(balanced_chunk(rows.limit(0), "seq", 400, 5)).count() == 0
