@@ -9,11 +9,15 @@ candidate counts if it holds most of the item's words in order (the longest
 common subsequence), or about half of them and the item's answer: its last
 line or closing words.
 
+A long item is searched part by part, each as long as a passage, and judged as
+a whole.  Items with fewer than ``LEAST_WORDS`` words have no direction of their
+own; they are found where a document holds exactly their words in a row.
+
 Items are the stated query set.  They are taken in blocks of bounded size, so
 what the executors receive is bounded; one block is searched per turn.
 
-Edge cases: null and empty texts hold nothing; items with fewer than
-``LEAST_WORDS`` words (or none) are too short to tell and are never found.
+Edge cases: null and empty texts hold nothing, and items without words are never
+found.
 Repeated documents and items give repeated rows.  An empty table on either
 side gives no rows.  Other columns are ignored.
 """
@@ -21,6 +25,7 @@ side gives no rows.  Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +41,22 @@ from smokesignal.llm.textbuffer import (
     text_slices,
 )
 
-ITEMS_PER_BLOCK = 400
+PARTS_PER_BLOCK = 400
 LEAST_WORDS = 8
 #: Words between the starts of two passages; a passage is two steps long.
 STEP = 48
+PASSAGE = 2 * STEP
 #: Telling words per item at most and at least; beyond the least, a word must be
 #: in no more than this share of the passages.
 TELLING_WORDS, LEAST_TELLING, COMMON = 12, 4, 0.02
-#: Telling words that a passage must hold, and latent directions per item.
+#: Words whose numbers of passages differ by less than this power of two are equally rare.
+RARITY_STEP = 3
+#: Telling words that a passage must hold, and latent directions per part.
 HELD_WORDS = 3
-DIRECTIONS_PER_ITEM = 2
+DIRECTIONS_PER_PART = 2
 NEAR = 0.45
 _ROWS_PER_MESSAGE = 64
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +108,18 @@ class Vocabulary:
         return owner[border], step[border], start, word[keep], value
 
 
+def _parts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Items cut into parts of one passage: where each part starts, and its item."""
+    cuts, owner = [], []
+    for item, (low, high) in enumerate(zip(first[:-1], first[1:], strict=True)):
+        count = max(1, round((high - low) / PASSAGE))
+        cuts += np.linspace(low, high, count, endpoint=False).astype(int).tolist()
+        owner += [item] * count
+    return np.array([*cuts, first[-1]], np.int64), np.array(owner, np.int64)
+
+
 def _telling_words(rows: DataFrame, hashes: np.ndarray, first: np.ndarray) -> Vocabulary:
-    """The words of each item that the fewest passages hold, weighted by rarity."""
+    """The words of each part of an item that the fewest passages hold, weighted by rarity."""
     every = Vocabulary(np.unique(hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +142,10 @@ def _telling_words(rows: DataFrame, hashes: np.ndarray, first: np.ndarray) -> Vo
         own = np.unique(number[low:high])
         # Words that no passage holds find nothing, and reworded copies lack some.
         own = own[spread[own] > 0] if spread[own].any() else own
-        own = own[np.argsort(spread[own], kind="stable")[:TELLING_WORDS]]
+        # An exact count would prefer words that only exact copies hold to those that reworded
+        # copies hold too; words of about the same rarity are taken by their hash.
+        rarity = np.log2(np.maximum(spread[own], 1)) // RARITY_STEP
+        own = own[np.lexsort((every.words[own] * _FACTOR, rarity))[:TELLING_WORDS]]
         rare = spread[own] <= COMMON * spread[-1]
         chosen.append(own[rare | (np.arange(len(own)) < LEAST_TELLING)])
     kept = np.unique(np.concatenate(chosen)).astype(np.int64)
@@ -209,15 +231,16 @@ def _search(rows: DataFrame, items: pa.Table, share: float, half_share: float) -
     texts = items.column("text").combine_chunks()
     ids = items.column("item_id").to_pylist()
     hashes, first = _hashed(texts)
-    vocabulary = _telling_words(rows, hashes, first)
-    directions = _directions(rows, vocabulary, DIRECTIONS_PER_ITEM * len(ids))
+    cuts, part_item = _parts(first)
+    vocabulary = _telling_words(rows, hashes, cuts)
+    directions = _directions(rows, vocabulary, DIRECTIONS_PER_PART * len(part_item))
     sequences = [hashes[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
     answers = _answers(texts.to_pylist(), hashes, first)
-    latent = np.zeros((len(ids), len(vocabulary.words)))
-    for number, sequence in enumerate(sequences):
-        at = np.searchsorted(vocabulary.words, np.array(sequence, np.uint64))
-        at = np.minimum(at, len(vocabulary.words) - 1)
-        own = np.unique(at[vocabulary.words[at] == np.array(sequence, np.uint64)])
+    latent = np.zeros((len(part_item), len(vocabulary.words)))
+    for number, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        sequence = hashes[low:high]
+        at = np.minimum(np.searchsorted(vocabulary.words, sequence), len(vocabulary.words) - 1)
+        own = np.unique(at[vocabulary.words[at] == sequence])
         latent[number, own] = vocabulary.weights[own]
     latent = latent @ directions
     latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
@@ -237,8 +260,11 @@ def _search(rows: DataFrame, items: pa.Table, share: float, half_share: float) -
             near /= np.linalg.norm(near, axis=1, keepdims=True) + 1e-12
             found: dict[tuple[int, int], tuple[float, bool]] = {}
             for low in range(0, len(near), 2048):
-                for row, item in zip(*np.nonzero(near[low : low + 2048] @ latent.T >= NEAR), strict=True):
-                    text, length = owner[low + row], len(sequences[item])
+                for row, part_no in zip(*np.nonzero(near[low : low + 2048] @ latent.T >= NEAR), strict=True):
+                    text, item = owner[low + row], part_item[part_no]
+                    length = len(sequences[item])
+                    if length > PASSAGE and found.get((int(text), int(item)), (0,))[0] >= share:
+                        continue  # another part has found it
                     at = starts[text] + step[low + row] * STEP
                     begin = max(starts[text], at - length)
                     end = min(starts[text + 1], at + 2 * STEP + length)
@@ -257,10 +283,64 @@ def _search(rows: DataFrame, items: pa.Table, share: float, half_share: float) -
                     names=["doc_id", "item_id", "overlap", "answer_found"],
                 )
 
+    return rows.mapInArrow(run, _schema(rows, items))
+
+
+def _in_a_row(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One number for every ``length`` consecutive words."""
+    count = max(0, len(hashes) - length + 1)
+    total = np.zeros(count, np.uint64)
+    for place in range(length):
+        total = total * _FACTOR + hashes[place : place + count]
+    return total
+
+
+def _short_items(rows: DataFrame, items: pa.Table) -> DataFrame:
+    """The short items whose words a document holds exactly, in a row."""
+    hashes, first = _hashed(items.column("text").combine_chunks())
+    lengths = np.diff(first)
+    ids = items.column("item_id").combine_chunks()
+    known = {}
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        keys = _in_a_row(hashes, length)[first[own]]
+        order = np.argsort(keys, kind="stable")
+        known[length] = keys[order], own[order]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            words, starts = _hashed(part.column("text"))
+            for length, (keys, own) in known.items():
+                found = _in_a_row(words, length)
+                low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
+                at = np.flatnonzero(high > low)
+                text = np.searchsorted(starts, at, side="right") - 1
+                inside = at + length <= starts[text + 1]
+                at, text = at[inside], text[inside]
+                pairs = {
+                    (t, item)
+                    for t, a, b in zip(text.tolist(), low[at], high[at], strict=True)
+                    for item in own[a:b].tolist()
+                }
+                if pairs:
+                    texts, numbers = zip(*sorted(pairs), strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("doc_id").take(pa.array(texts)),
+                            ids.take(pa.array(numbers)),
+                            pa.array(np.ones(len(pairs))),
+                            pa.array(np.ones(len(pairs), bool)),
+                        ],
+                        names=["doc_id", "item_id", "overlap", "answer_found"],
+                    )
+
+    return rows.mapInArrow(run, _schema(rows, items))
+
+
+def _schema(rows: DataFrame, items: pa.Table) -> str:
     kind = rows.schema["doc_id"].dataType.simpleString()
     item_kind = "int" if pa.types.is_int32(items.schema.field("item_id").type) else "long"
-    schema = f"doc_id {kind}, item_id {item_kind}, overlap double, answer_found boolean"
-    return rows.mapInArrow(run, schema)
+    return f"doc_id {kind}, item_id {item_kind}, overlap double, answer_found boolean"
 
 
 def benchmark_leaks(
@@ -271,22 +351,21 @@ def benchmark_leaks(
     ``overlap`` is the share of the item's words found in order.
     """
     rows = documents.select("doc_id", "text").where("text is not null")
-    words = F.size(F.split(F.trim(F.col("text")), r"[ \t-\r]+"))
-    items = items.select("item_id", "text").where(words >= LEAST_WORDS)
-    blocks = -(-items.count() // ITEMS_PER_BLOCK)
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+"), 0))
+    counted = items.select("item_id", "text", words.alias("words")).where("words > 0")
+    long_items = counted.where(F.col("words") >= LEAST_WORDS)
+    parts = F.sum(F.greatest(F.lit(1), F.round(F.col("words") / PASSAGE)))
+    blocks = -(-int(long_items.agg(F.coalesce(parts, F.lit(0))).first()[0]) // PARTS_PER_BLOCK)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
     found = [
         _search(rows, taken, share, half_share)
         for number in range(blocks)
-        if (taken := items.where(block == number).toArrow()).num_rows
+        if (taken := long_items.where(block == number).toArrow()).num_rows
     ]
-    if not found:
-        nothing = rows.select("doc_id").crossJoin(items.select("item_id")).where("false")
-        return nothing.selectExpr("*", "0D as overlap", "false as answer_found")
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+    short = counted.where(F.col("words") < LEAST_WORDS).toArrow()
+    if short.num_rows or not found:
+        found.append(_short_items(rows, short))
+    return reduce(DataFrame.union, found)
 
 
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -280,3 +280,27 @@ def test_benchmark_items_are_found_exact_and_reworded(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(50, 7), (51, 3), (60, 11), (61, 11)]
     assert benchmark_leaks.benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
+
+
+def test_items_of_every_length_are_found(spark):
+    """Exact copies equal a plain search; a long item is also found when it is reworded."""
+    lengths = [1, 2, 7, 8, 20, 96, 150, 300, 700, 1500, 3000]
+    items = {n: prose(500 + n, n, 1 << 20) for n in lengths}
+    texts = [prose(900 + n, 400, 1 << 20) for n in range(60)]
+    for place, n in enumerate(lengths):
+        texts[place][37 * place % 300 : 0] = items[n]
+        texts[place + 20] = items[n][: n // 3]
+    texts[50][100:0] = [w if n % 5 else "other" for n, w in enumerate(items[1500])]
+    rows = [(n, " ".join(words).upper()) for n, words in enumerate(texts)] + [(99, None), (98, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    table = [(n, "\t" + " ".join(words)) for n, words in items.items()] + [(5, None), (6, " ")]
+    benchmark = spark.createDataFrame(table, "item_id long, text string")
+    expected = {
+        (doc, n)
+        for doc, text in rows
+        for n, words in items.items()
+        if f" {' '.join(words)} ".upper() in f" {text or ''} "
+    }
+    assert len(expected) >= len(lengths)
+    found = benchmark_leaks.benchmark_leaks(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected | {(50, 1500)})
