@@ -116,8 +116,9 @@ def _stretches(rows: DataFrame, size: int) -> DataFrame:
             at = np.minimum(np.searchsorted(wanted, asked), len(wanted) - 1)
             taken = np.flatnonzero(wanted[at] == asked)
             start, place, own = windows.start[taken], windows.place[taken], windows.owner[taken]
-            ending = mix(windows.runs[start + size - _RUN])
-            shard = mix(windows.value[taken] + ending % spread[at[taken]].astype(np.uint64) * _STEP)
+            # Both ends of a window: one alone is the frequent run itself in a window of each place.
+            ends = mix(mix(windows.runs[start]) + windows.runs[start + size - _RUN])
+            shard = mix(windows.value[taken] + ends % spread[at[taken]].astype(np.uint64) * _STEP)
             first = _breaks(place, own, shard, start - np.arange(len(start)))
             count = np.diff(first, append=len(start))
             low, high = start[first], start[first] + count + size - 1
