@@ -3,8 +3,11 @@
 On unit vectors a cosine bound is a distance bound.  Pivots cut the space into
 cells of nearest pivots.  By the triangle inequality a vector can only have a
 partner in another cell if it lies within that distance of the border between
-the two pivots; exactly those vectors also visit the other cell.  Cells are
-cut into parts of bounded size and joined independently in double precision.
+the two pivots; exactly those vectors also visit the other cell.  Vectors that
+spread in all directions are near many borders, and more pivots would only copy
+them more often.  The number of pivots is therefore measured on a sample: as many
+as keep the copies of a vector few.  Cells are cut into parts of bounded size and
+joined independently in double precision.
 
 A part returns, per vector, how many others it links, and only links that
 connect vectors it has not connected yet, so dense groups never write out all
@@ -28,10 +31,15 @@ from smokesignal.llm.grouped import sorted_pieces
 from smokesignal.llm.linked import components
 from smokesignal.session import materialize
 
-#: Vectors a cell should hold on average, the most pivots, and vectors per part.
+#: Vectors a cell should hold on average, the most pivots, and the most cells that a
+#: vector should visit on average, measured on so many vectors.
 CELL_VECTORS = 4096
 MOST_PIVOTS = 512
-PART_VECTORS = 1024
+MOST_VISITS = 3
+MEASURED = 1024
+#: Vectors per part of a cell, and compared with them at once.
+PART_VECTORS = 32_768
+SLICE_VECTORS = 256
 _SLACK = 1e-9
 
 
@@ -54,6 +62,17 @@ def visited_cells(rows: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[n
     return own, *np.nonzero(visits)
 
 
+def choose_pivots(sample: np.ndarray, most: int, reach: float) -> np.ndarray:
+    """As many pivots, up to ``most``, as let a vector visit few cells."""
+    pivots, others = sample[:most], sample[most:]
+    while len(pivots) > 1 and len(others):
+        _, row, _ = visited_cells(others, pivots, reach)
+        if 1 + len(row) / len(others) <= MOST_VISITS:
+            break
+        pivots = pivots[: len(pivots) // 2]
+    return pivots
+
+
 def _assign(vectors: DataFrame, pivots: dict[int, np.ndarray], reach: float) -> DataFrame:
     """``(id, cell, home)`` for the home cell and every cell that a vector visits."""
 
@@ -122,8 +141,8 @@ def _link_cells(members: DataFrame, bound: float) -> DataFrame:
         part = _Part()
         for fresh, piece in sorted_pieces(batches, keys):
             part = _Part() if fresh else part
-            for low in range(0, piece.num_rows, PART_VECTORS):
-                found = list(part.take(piece.slice(low, PART_VECTORS), bound))
+            for low in range(0, piece.num_rows, SLICE_VECTORS):
+                found = list(part.take(piece.slice(low, SLICE_VECTORS), bound))
                 if found:
                     columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=["id", "other", "links"])
@@ -167,13 +186,14 @@ def vector_copies(
         )
         .withColumn("size", F.size("vector"))
     )
-    pivots = {}
+    pivots, reach = {}, float(np.sqrt(2 - 2 * cosine))
     for row in distinct.groupBy("size").count().collect():
         wanted = min(MOST_PIVOTS, 1 + row["count"] // CELL_VECTORS)
-        sample = distinct.where(F.col("size") == row["size"]).orderBy(F.xxhash64("id")).limit(wanted)
-        pivots[row["size"]] = _matrix(sample.select("vector").toArrow().column(0).combine_chunks())
+        sample = distinct.where(F.col("size") == row["size"]).orderBy(F.xxhash64("id"))
+        taken = sample.limit(wanted + MEASURED).select("vector").toArrow().column(0).combine_chunks()
+        pivots[row["size"]] = choose_pivots(_matrix(taken), wanted, reach)
     cells = materialize(
-        _assign(distinct, pivots, float(np.sqrt(2 - 2 * cosine))).join(distinct, "id")
+        _assign(distinct, pivots, reach).join(distinct, "id")
     )
     homes = (
         cells.where("home")
