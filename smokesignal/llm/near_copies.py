@@ -230,7 +230,7 @@ def near_copies(
     text: str = "text",
     shingle_words: int = 5,
     similar: tuple[int, int] = (80, 100),
-    miss: float = 1e-4,
+    miss: float = 1e-7,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per document.
 
