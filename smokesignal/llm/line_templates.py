@@ -165,10 +165,11 @@ def _words_of(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             lines = Lines(*text_bytes(part.column("text")))
-            wanted = part.column("wanted").to_pylist()
-            keep = np.array(
-                [n in wanted[o] for o, n in zip(lines.owner.tolist(), lines.number.tolist())], bool
-            )
+            wanted = part.column("wanted")
+            owner = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy())
+            most = int(lines.number.max(initial=0)) + 1
+            asked = owner * most + wanted.flatten().to_numpy()
+            keep = np.isin(lines.owner * most + lines.number, asked)
             taken = np.repeat(keep, lines.count)
             place = np.arange(len(lines.words)) - np.repeat(lines.first, lines.count)
             yield pa.RecordBatch.from_pydict(
@@ -289,16 +290,18 @@ def drop_recurring_lines(
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = df.select(key.alias("row_key"), F.col(text).alias("text"))
     dropped = recurring_lines(rows, documents)
-    parts = F.split(F.col(text), "\n")
+    parts = F.col("__parts")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("__dropped"))
     cut = F.array_join(F.transform(kept, lambda n: parts[n]), "\n")
     marked = df.drop("n_lines", "n_dropped").withColumn("__key", key)
     joined = marked.join(dropped.toDF("__key", "__dropped").hint("merge"), "__key", "left")
+    # A column of its own, so that a text is split once and not for each line.
     return (
-        joined.withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.size(parts)))
+        joined.withColumn("__parts", F.split(F.col(text), "\n"))
+        .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.size(parts)))
         .withColumn("n_dropped", F.greatest(F.coalesce(F.size("__dropped"), F.lit(0)), F.lit(0)))
         .withColumn(text, F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(cut))
-        .drop("__key", "__dropped")
+        .drop("__key", "__dropped", "__parts")
     )
 
 

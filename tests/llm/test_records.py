@@ -81,3 +81,17 @@ def test_damaged_archives_are_reported(archived):
             file.truncate(os.path.getsize(path) - 3)
     problems = [r.problem for r in web_archive.read_archives(archives).collect()]
     assert sum(p is not None for p in problems) == archives.count()
+
+
+def test_vectors_visit_few_cells_at_every_size():
+    draw = np.random.default_rng(1)
+    rows = draw.standard_normal((1700, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    reach = np.sqrt(2 - 2 * 0.93)
+    for most in (3, 13, 123, 500):
+        pivots = vector_copies.choose_pivots(rows[: most + 1024], most, reach)
+        _, row, _ = vector_copies.visited_cells(rows[600:], pivots, reach)
+        assert 1 + len(row) / 1100 < vector_copies.MOST_VISITS * 1.2
+    groups = np.repeat(np.eye(64), 20, axis=0) + 0.001 * draw.standard_normal((1280, 64))
+    groups = groups[draw.permutation(1280)] / np.linalg.norm(groups, axis=1).mean()
+    assert len(vector_copies.choose_pivots(groups, 50, reach)) == 50

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from smokesignal.llm import (
     benchmark_leaks,
@@ -304,3 +306,31 @@ def test_items_of_every_length_are_found(spark):
     assert len(expected) >= len(lengths)
     found = benchmark_leaks.benchmark_leaks(documents, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected | {(50, 1500)})
+
+
+def test_texts_of_very_many_lines_take_linear_time(spark):
+    lines = [f"{n} {'common words' if n % 3 else 'other'} here" for n in range(200_000)]
+    table = [(n, "\n".join([*lines[n::2], "the same footer of all"])) for n in range(2)]
+    table += [(10 + n, " ".join(prose(n, 60)) + "\nthe same footer of all") for n in range(8)]
+    documents = spark.createDataFrame(table, "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r for r in line_templates.drop_recurring_lines(documents).collect()}
+    assert time.monotonic() - started < 60
+    assert found[0].n_lines == 100_001 and found[10].n_dropped == 1
+    assert not found[10].text.endswith("footer of all")
+
+
+def test_windows_around_a_frequent_phrase_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_OCCURRENCES", 4)
+    phrase = prose(7, 8)
+    texts = [" ".join(prose(2000 + n, 30) + phrase + prose(4000 + n, 30)) for n in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = repeated_passages._minimizers(rows, 20)
+    times = found.groupBy("minimizer").count().where("count > 1")
+    shared = times.selectExpr("minimizer", "1 + floor(count / 4) as spread")
+    per_row = found.join(shared, "minimizer").groupBy("id").agg(
+        F.collect_set(F.struct("minimizer", "spread")).alias("shared")
+    )
+    stretches = repeated_passages._stretches(rows.join(per_row, "id"), 20)
+    sizes = [r["count"] for r in stretches.groupBy("shard").count().collect()]
+    assert sum(sizes) > 2000 and max(sizes) < 0.02 * sum(sizes)
