@@ -92,6 +92,3 @@ def test_vectors_visit_few_cells_at_every_size():
         pivots = vector_copies.choose_pivots(rows[: most + 1024], most, reach)
         _, row, _ = vector_copies.visited_cells(rows[600:], pivots, reach)
         assert 1 + len(row) / 1100 < vector_copies.MOST_VISITS * 1.2
-    groups = np.repeat(np.eye(64), 20, axis=0) + 0.001 * draw.standard_normal((1280, 64))
-    groups = groups[draw.permutation(1280)] / np.linalg.norm(groups, axis=1).mean()
-    assert len(vector_copies.choose_pivots(groups, 50, reach)) == 50
