@@ -112,13 +112,17 @@ def line_file_stream(
     slice_col: str = "second",
     slice_ms: int = 1_000,
     max_files_per_trigger: int | None = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Lines of text files that appear under ``folder`` over time.
 
+    ``line_end`` separates lines that may themselves hold line breaks.
+
     Files live in time-slice folders ``<slice_col>=<n>``; a line's event time
     is the start of its slice, ``n * slice_ms``.
     """
-    reader = spark.readStream.schema(f"value STRING, {slice_col} BIGINT")
+    schema = f"value STRING, {slice_col} BIGINT"
+    reader = spark.readStream.schema(schema).option("lineSep", line_end)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(folder)
@@ -275,6 +279,7 @@ def run_sliding_counts_from_line_files(
     paths: StreamPaths,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Count raw tokens in sliding 5 s windows over line files in ``folder``.
 
@@ -282,7 +287,9 @@ def run_sliding_counts_from_line_files(
     neither rereads processed files nor loses new ones.  Returns the table of
     emitted windows.
     """
-    lines = line_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    lines = line_file_stream(
+        spark, folder, max_files_per_trigger=max_files_per_trigger, line_end=line_end
+    )
     counts = sliding_counts_stream(token_stream(lines.withWatermark("event_time", lateness)))
     run_to_end(start(file_writer(counts, "parquet", paths.output), paths))
     return spark.read.parquet(paths.output)
