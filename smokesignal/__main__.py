@@ -17,6 +17,7 @@ import sys
 from smokesignal.plans import (
     control,
     customers,
+    forecast,
     monitoring,
     reports,
     retail,
@@ -40,6 +41,7 @@ MODULES = [
     reports,
     monitoring,
     customers,
+    forecast,
     publishing,
 ]
 

@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
 from smokesignal.operators.cleaning import MESSAGE_KEY, is_valid_reading
-from smokesignal.plans.control import DEFAULT_LITERAL_SWITCHES, literal_switches
-from smokesignal.plans.sensors import clean_readings
+from smokesignal.plans.control import (
+    DEFAULT_LITERAL_SWITCHES,
+    FIRE_ALERT_READINGS_SQL,
+    VALID_GATE_SWITCHES_SQL,
+    literal_switches,
+)
+from smokesignal.plans.sensors import VALID_READINGS_SQL, clean_readings
 from smokesignal.session import new_work_dir
 from smokesignal.sources.tables import read_table, table_glob
+from smokesignal.streaming.board import read_status_board, run_status_board
 from smokesignal.streaming.control import run_fire_alerts, run_gated_readings
 from smokesignal.streaming.runner import (
     StreamPaths,
@@ -152,6 +158,30 @@ def fire_alerts_stream(
     return spark.read.schema("seq BIGINT, message STRING, timestamp BIGINT").parquet(paths.output)
 
 
+def sensor_status_board(
+    spark: SparkSession, base_dir: str, paths: StreamPaths | None = None
+) -> DataFrame:
+    """Each sensor's last reading, silence, gate deadline and last fire alert."""
+    paths = paths or StreamPaths.fresh(spark, "status_board")
+    names = ("readings", "gate_switches", "smoke_levels")
+    sources = (table_glob(base_dir, name) for name in names)
+    run_status_board(spark, *sources, paths, disorder=DELIVERY_DELAY, whole=True)
+    return read_status_board(spark, paths.output)
+
+
+SENSOR_STATUS_BOARD_SQL = f"""
+WITH v AS ({VALID_READINGS_SQL}),
+n AS (SELECT max("timestamp") AS now FROM v),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, seq DESC) = 1),
+g AS (SELECT id, max(open_until) AS gate_deadline FROM ({VALID_GATE_SWITCHES_SQL}), n
+      WHERE "timestamp" <= now GROUP BY id),
+a AS (SELECT id, max("timestamp") AS last_alert_timestamp FROM ({FIRE_ALERT_READINGS_SQL}) GROUP BY id)
+SELECT id, "timestamp", (temperature - 32.0) * (5.0 / 9.0) AS temperature, now - "timestamp" AS silent_ms,
+       gate_deadline, last_alert_timestamp
+FROM l CROSS JOIN n LEFT JOIN g USING (id) LEFT JOIN a USING (id)
+"""
+
+
 def _gated(spark: SparkSession, base_dir: str, switches: str, paths: StreamPaths) -> DataFrame:
     readings = table_glob(base_dir, "readings")
     run_gated_readings(spark, readings, switches, paths, disorder=DELIVERY_DELAY, whole=True)

@@ -16,6 +16,8 @@ reading files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,24 +149,32 @@ def hottest_per_sensor_stream(raw: DataFrame) -> DataFrame:
     return hottest_rows(raw.where(is_valid_reading()))
 
 
-def upsert_batches(table: str):
+def hottest_of_both(changed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The hottest row per sensor of a micro-batch and the table before it."""
+    return hottest_rows(changed.unionByName(kept))
+
+
+def upsert_batches(
+    table: str, merge: Callable[[DataFrame, DataFrame], DataFrame] = hottest_of_both
+):
     """A ``foreachBatch`` function that merges changed rows into ``table``.
 
-    Every micro-batch writes the whole keyed table anew, one row per sensor,
-    into a folder named by its batch id: the rows of earlier folders merged
-    with the changed ones.  A replayed batch overwrites its own folder.  The
-    folder before it stays until the next batch, so a write that fails part
-    way loses nothing; older folders that this run wrote are deleted.
+    Every micro-batch writes the whole keyed table anew into a folder named by
+    its batch id: ``merge`` of the changed rows and those of earlier folders.  It
+    must give the same when rows are merged twice, as a maximum does.  A replayed
+    batch overwrites its own folder.  The folder before it stays until the next
+    batch, so a write that fails part way loses nothing; older folders that this
+    run wrote are deleted.
     """
     written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = batch
+        kept = spark.createDataFrame([], batch.schema)
         for folder in matching_folders(spark, f"{table}/batch_id=*"):
             if int(folder.rpartition("=")[2]) < batch_id:
-                merged = merged.unionByName(spark.read.schema(batch.schema).parquet(folder))
-        hottest_rows(merged).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+                kept = kept.unionByName(spark.read.schema(batch.schema).parquet(folder))
+        merge(batch, kept).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         while len(written) > 1:
             delete_folder(spark, f"{table}/batch_id={written.pop(0)}")
         if batch_id not in written:
