@@ -12,6 +12,9 @@ so a long text costs no more than the license words it holds.
 Edge cases: a null or empty text has no notices.  Letter case and punctuation
 do not matter.  A notice that occurs twice gives two rows, as do repeated
 documents.  Where templates overlap, the one with more aligned words wins.
+
+Machine-readable tags (``SPDX-License-Identifier: MIT OR Apache-2.0``) state their
+licenses exactly, so each identifier in them is read as it stands.
 """
 
 from __future__ import annotations
@@ -54,10 +57,11 @@ NAMES = {
     "EUPL-1.2": ["European Union Public Licence 1.2", "EUPL 1.2", "EUPL, Version 1.2"],
     "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "OFL 1.1"],
 }
+#: Name and versions of each GNU license, with the date in the title of its text.
 _GNU = {
-    "GPL": ("GNU General Public License", "2 3"),
-    "LGPL": ("GNU Lesser General Public License", "2.1 3"),
-    "AGPL": ("GNU Affero General Public License", "3"),
+    "GPL": ("GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
+    "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+    "AGPL": ("GNU Affero General Public License", {"3": "19 November 2007"}),
 }
 _CREATIVE = {
     "BY": "Attribution",
@@ -69,10 +73,27 @@ _CREATIVE = {
 }
 _LEADS = (
     "Released under the {",
+    "Released under {",
     "Licensed under the {",
+    "Licensed under {",
     "{This work is licensed under the ",
     "under the terms of the {",
 )
+#: The conditions that BSD texts have in common.
+_BSD_USE = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
+)
+_BSD_COPIES = (
+    f"{_BSD_USE}: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "{Neither the name of} the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission."
+)
 _CREATIVE_LEADS = ("Licensed under {", "Licensed under a {", "{This work is licensed under a ")
 
 #: License notices and texts, by SPDX identifier.  Words in braces name the license
@@ -90,10 +111,15 @@ TEMPLATES = {
         "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "{Apache License Version 2.0, January 2004} http://www.apache.org/licenses/ TERMS AND "
+        "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+    "BSD": [_BSD_USE],
+    "BSD-2-Clause": [_BSD_COPIES],
+    "BSD-3-Clause": [f"{_BSD_COPIES} 3. {_BSD_NAMES}"],
+    "BSD-4-Clause": [
+        f"{_BSD_COPIES} 3. {{All advertising materials mentioning}} features or use of this software "
+        f"must display the following acknowledgement: 4. {_BSD_NAMES}",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -104,10 +130,13 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a "
         "copy of the MPL was not distributed with this file, You can obtain one at "
         "http://mozilla.org/MPL/2.0/.",
+        "{Mozilla Public License Version 2.0} 1. Definitions 1.1. Contributor means each individual or "
+        "legal entity that creates, contributes to the creation of, or owns Covered Software.",
     ],
     "CC0-1.0": [
         "The person who associated a work with this deed has {dedicated the work to the public "
         "domain} by waiving all of his or her rights to the work worldwide under copyright law",
+        "{CC0 1.0 Universal}",
     ],
     "Unlicense": ["This is {free and unencumbered software} released into the public domain."],
     "All rights reserved": ["All rights reserved."],
@@ -117,7 +146,7 @@ TEMPLATES = {
 def _add_named_notices() -> None:
     """Add the short notices, and those of license families, to the templates."""
     for short, (name, versions) in _GNU.items():
-        for version in versions.split():
+        for version, date in versions.items():
             full = version if "." in version else f"{version}.0"
             spdx = f"{short}-{full}"
             NAMES[spdx] = [f"{name}, version {version}", f"{name} v{version}", f"GNU {short} version {version}"]
@@ -126,7 +155,8 @@ def _add_named_notices() -> None:
             TEMPLATES[spdx] = [
                 f"This program is free software: you can redistribute it and/or modify it under the "
                 f"terms of the {{{name}}} as published by the Free Software Foundation, either "
-                f"{{version {version}}} of the License, or (at your option) any later version."
+                f"{{version {version}}} of the License, or (at your option) any later version.",
+                f"{{{name} Version {version}, {date}}}",
             ]
     for spdx, names in NAMES.items():
         notices = [f"{lead}{name}}}" for name in names for lead in _LEADS]
@@ -142,6 +172,15 @@ _add_named_notices()
 
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
+#: A tag and its expression: identifiers joined by operators, perhaps in brackets.
+_IDENTIFIER = r"[A-Za-z0-9][A-Za-z0-9.+-]*"
+_TAG = re.compile(
+    rf"SPDX-License-Identifier:[ \t]*([( \t]*{_IDENTIFIER}[) \t]*"
+    rf"(?:\b(?:AND|OR|WITH)[( \t]+{_IDENTIFIER}[) \t]*)*)"
+)
+_TAGGED = re.compile(rf"(WITH[ \t(]+)?({_IDENTIFIER})")
+_LATER = re.compile(r"(-only|-or-later|[+.-]+)$")
+
 FOUND = "license string, coverage double, start int, end int"
 
 
@@ -209,6 +248,16 @@ def _named(text: str) -> list[range]:
     return [range(ends[n - 1], ends[n]) for n in range(1, len(parts), 2)]
 
 
+def tagged_licenses(text: str) -> list[dict]:
+    """Licenses named in machine-readable tags, without exceptions and later-version marks."""
+    return [
+        {"license": _LATER.sub("", m[2]), "coverage": 1.0, "start": m.start(2), "end": m.end(2)}
+        for tag in _TAG.finditer(text)
+        for m in _TAGGED.finditer(text, tag.start(1), tag.end(1))
+        if not m[1] and m[2] not in ("AND", "OR", "WITH")
+    ]
+
+
 class NoticeFinder:
     """Searches texts for all templates."""
 
@@ -227,7 +276,7 @@ class NoticeFinder:
             self.groups.setdefault(needed, []).append((name, words, named))
 
     def find(self, text: str) -> list[dict]:
-        """Notices by start, no two of them overlapping."""
+        """Notices and tags by start, no two of them overlapping."""
         words = words_of(text)
         places: dict[str, list[int]] = {}
         for number, (word, _, _) in enumerate(words):
@@ -259,7 +308,14 @@ class NoticeFinder:
                     if done - first <= 2 * len(template):
                         found.append((len(pairs), len(pairs) / len(template), name, first, done))
         taken: list[tuple[int, int]] = []
-        result = []
+        result = tagged_licenses(text)
+        for tag in result:
+            taken.append(
+                (
+                    bisect_left(words, tag["start"], key=lambda w: w[1]),
+                    bisect_left(words, tag["end"], key=lambda w: w[1]) - 1,
+                )
+            )
         for _, share, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
             if all(last < a or first > b for a, b in taken):
                 taken.append((first, last))

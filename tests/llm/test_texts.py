@@ -262,6 +262,57 @@ def test_license_notices_name_the_license_and_version():
         found = finder.find("Some words before. " + text + " And some after.")
         assert [(f["license"], f["coverage"]) for f in found] == [(name, 1.0)], text
     assert finder.find("Released under the Unknown License.") == []
+    assert [f["license"] for f in finder.find("Licensed under GPLv3 or later.")] == ["GPL-3.0"]
+
+
+def test_license_tags():
+    finder = license_notices.NoticeFinder(license_notices.TEMPLATES, 0.8)
+    for tag, names in {
+        "Apache-2.0": ["Apache-2.0"],
+        "GPL-2.0-or-later": ["GPL-2.0"],
+        "(MIT OR Apache-2.0) AND BSD-3-Clause": ["MIT", "Apache-2.0", "BSD-3-Clause"],
+        "GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0"],
+        "LGPL-2.1+": ["LGPL-2.1"],
+        "EUPL-1.1.": ["EUPL-1.1"],
+    }.items():
+        text = f"// SPDX-License-Identifier: {tag}\nand other text"
+        found = finder.find(text)
+        assert [f["license"] for f in found] == names
+        assert all(text[f["start"] : f["end"]].startswith(f["license"]) for f in found)
+    assert finder.find("SPDX-License-Identifier: ") == []
+
+
+def test_bsd_texts_are_told_apart():
+    """The clauses decide, also where bullets or the holder's name differ."""
+    finder = license_notices.NoticeFinder(license_notices.TEMPLATES, 0.8)
+    for name in ("BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"):
+        text = license_notices.TEMPLATES[name][0].replace("{", "").replace("}", "")
+        changed = text.replace("1. ", "* ").replace("2. ", "* ").replace("copyright holder", "Made Up Inc")
+        for version in (text, changed.upper()):
+            found = finder.find(f"Copyright (c) 2020 someone\n{version}\nThis software is provided as is")
+            assert [f["license"] for f in found] == [name]
+
+
+def test_exact_notices_equal_a_plain_search():
+    """Every template is planted whole; a search for equal runs of words finds the same."""
+    finder = license_notices.NoticeFinder(license_notices.TEMPLATES, 0.8)
+    templates = [(name, words) for name, words, _ in finder.templates]
+    for number, (_, planted) in enumerate(templates):
+        words = prose(number, 20) + planted + prose(number + 1, 20)
+        runs = [
+            (-len(t), n, name)
+            for name, t in templates
+            for n in range(len(words) - len(t) + 1)
+            if words[n] == t[0] and words[n : n + len(t)] == t
+        ]
+        taken, expected = set(), []
+        for size, start, name in sorted(runs):
+            places = set(range(start, start - size))
+            if not places & taken:
+                taken |= places
+                expected.append((start, name))
+        found = finder.find(" ".join(words))
+        assert [f["license"] for f in found] == [name for _, name in sorted(expected)], planted
 
 
 def test_benchmark_items_are_found_exact_and_reworded(spark):
