@@ -44,3 +44,7 @@ def test_early_window_counts_in_a_plain_session(plain_session, tables):
     rows = streams.early_window_counts_stream(plain_session, tables).where("is_final").collect()
     assert {(r.id, r.window_end, r["count"]) for r in rows} == {("a", T + 30_000, 2), ("b", T + 30_000, 1)}
     assert plain_session.conf.get(STATE_STORE) == DEFAULT_STORE
+
+
+def test_fire_alerts_in_a_plain_session(plain_session, tables):
+    assert [r.seq for r in streams.fire_alerts_stream(plain_session, tables).collect()] == [1]
