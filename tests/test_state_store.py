@@ -48,3 +48,8 @@ def test_early_window_counts_in_a_plain_session(plain_session, tables):
 
 def test_fire_alerts_in_a_plain_session(plain_session, tables):
     assert [r.seq for r in streams.fire_alerts_stream(plain_session, tables).collect()] == [1]
+
+
+def test_gated_readings_in_a_plain_session(plain_session, tables):
+    rows = streams.gated_readings_stream(plain_session, tables).collect()
+    assert [tuple(r) for r in rows] == [(2, "a", T + 2_000, 90.0)]
