@@ -53,3 +53,8 @@ def test_fire_alerts_in_a_plain_session(plain_session, tables):
 def test_gated_readings_in_a_plain_session(plain_session, tables):
     rows = streams.gated_readings_stream(plain_session, tables).collect()
     assert [tuple(r) for r in rows] == [(2, "a", T + 2_000, 90.0)]
+
+
+def test_literal_switch_gate_in_a_plain_session(plain_session, tables):
+    passed = streams.literal_switch_gate_stream(plain_session, tables, switches=[("b", 30_000)])
+    assert [r.seq for r in passed.collect()] == [3]
