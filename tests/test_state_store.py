@@ -58,3 +58,11 @@ def test_gated_readings_in_a_plain_session(plain_session, tables):
 def test_literal_switch_gate_in_a_plain_session(plain_session, tables):
     passed = streams.literal_switch_gate_stream(plain_session, tables, switches=[("b", 30_000)])
     assert [r.seq for r in passed.collect()] == [3]
+
+
+def test_sensor_status_board_in_a_plain_session(plain_session, tables):
+    rows = streams.sensor_status_board(plain_session, tables).orderBy("id").collect()
+    assert [(r.id, r.gate_deadline, r.last_alert_timestamp) for r in rows] == [
+        ("a", T + 10_000, T + 1_000),
+        ("b", None, None),
+    ]
