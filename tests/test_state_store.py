@@ -6,8 +6,8 @@ import pytest
 
 from smokesignal.plans import streams
 from smokesignal.session import COUNT_STATE_ROWS, STATE_STORE
+from smokesignal.sources.tables import read_table_stream
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
-from smokesignal.streaming.words import distinct_records_stream, table_topic_stream
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 #: The start of a 30 s window.
@@ -70,10 +70,11 @@ def test_sensor_status_board_in_a_plain_session(plain_session, tables):
     ]
 
 
-def test_streams_do_not_count_the_rows_of_their_state(spark, small_dir, scratch):
-    records = distinct_records_stream(table_topic_stream(spark, f"{small_dir}/messages.parque[t]"))
-    paths = StreamPaths.under(scratch)
-    query = run_to_end(start(file_writer(records, "parquet", paths.output), paths))
-    assert query.lastProgress.stateOperators[0].numRowsUpdated > 0
-    assert query.lastProgress.stateOperators[0].numRowsTotal <= 0
+def test_streams_do_not_count_the_rows_of_their_state(spark, tables, scratch):
+    readings = read_table_stream(spark, f"{tables}/readings.parquet", "readings").dropDuplicates(["seq"])
+    paths = StreamPaths.under(f"{scratch}/stream")
+    query = run_to_end(start(file_writer(readings, "parquet", paths.output), paths))
+    state = [progress.stateOperators[0] for progress in query.recentProgress if progress.stateOperators]
+    assert sum(s.numRowsUpdated for s in state) == 3
+    assert max(s.numRowsTotal for s in state) <= 0
     assert spark.conf.get(COUNT_STATE_ROWS, None) is None
