@@ -19,6 +19,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 from smokesignal.functions.util import as_col
 
 
+#: Rows that one task sorts or de-duplicates; they fit in its memory with room to spare.
+ROWS_PER_TASK = 250_000
+
+
+def partitions_for(table: DataFrame, rows: int = ROWS_PER_TASK) -> int:
+    """How many partitions hold about ``rows`` rows of a table each.
+
+    A fixed number would give each task more memory to fill as the table grows.
+    Counting the rows of Parquet files reads only their footers.
+    """
+    return max(1, -(-table.count() // rows))
+
+
 def with_partition(df: DataFrame, name: str = "partition") -> DataFrame:
     """Add the index of the partition each row is in."""
     return df.withColumn(name, F.spark_partition_id())
