@@ -105,6 +105,7 @@ def running_aggregates(
     target_rows_per_task: int = 2_000_000,
     distinct_by: str | None = None,
     keep_chunk: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, chunk by chunk.
 
@@ -123,6 +124,9 @@ def running_aggregates(
     ignore repeated rows, and for ``count``, which then counts distinct
     copies; it saves de-duplicating the input in a shuffle of its own, as the
     copies are dropped inside the windowed pass.
+
+    ``partitions`` sets over how many partitions the windowed pass spreads the
+    rows; by default the session decides, whatever their number.
     """
     for a in aggs:
         if a.kind not in _KINDS:
@@ -177,7 +181,8 @@ def running_aggregates(
         )
     carry = summary.select(*part, *carry_cols)
 
-    joined = d.join(carry, part, "inner")
+    rows = d.repartition(partitions, *part) if partitions else d
+    joined = rows.join(carry, part, "inner")
     window_part = list(part)
     if salted:
         # a row that reads the state goes to one salt group; a contributing
