@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from smokesignal.operators.cleaning import valid_readings
 from smokesignal.operators.layout import ROWS_PER_TASK, partitions_for
+from smokesignal.plans.reports import rising_temperature_runs
 from smokesignal.plans.sensors import hottest_reading_so_far
 
 ROWS = 2 * ROWS_PER_TASK + 1
@@ -30,8 +31,10 @@ def test_distinct_readings_spread_with_the_table(spark):
     assert kept.count() == ROWS
 
 
-def test_running_maxima_spread_with_the_table(spark, scratch):
+def test_running_maxima_and_runs_spread_with_the_table(spark, scratch):
     _readings(spark).write.parquet(f"{scratch}/readings.parquet")
     hottest = hottest_reading_so_far(spark, scratch)
     assert hottest.rdd.getNumPartitions() == 3
     assert hottest.count() == ROWS
+    runs = rising_temperature_runs(spark, scratch)
+    assert runs.agg(F.sum("readings")).first()[0] == ROWS - 1
