@@ -8,6 +8,7 @@ from smokesignal.operators.cleaning import valid_readings
 from smokesignal.operators.layout import ROWS_PER_TASK, partitions_for
 from smokesignal.plans.reports import rising_temperature_runs
 from smokesignal.plans.sensors import hottest_reading_so_far
+from smokesignal.plans.streams import count_deliveries
 
 ROWS = 2 * ROWS_PER_TASK + 1
 
@@ -38,3 +39,12 @@ def test_running_maxima_and_runs_spread_with_the_table(spark, scratch):
     assert hottest.count() == ROWS
     runs = rising_temperature_runs(spark, scratch)
     assert runs.agg(F.sum("readings")).first()[0] == ROWS - 1
+
+
+def test_deliveries_are_counted_without_multiplying_rows(spark, capsys):
+    rows = [(1, "a", 5, 1.0), (1, "a", 5, 1.0), (2, None, 5, 1.0), (3, "b", 6, 2.0)]
+    readings = spark.createDataFrame(rows, "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE")
+    counted = count_deliveries(readings)
+    assert counted.collect() == [(4, 3, 2)]
+    counted.explain()
+    assert "Expand" not in capsys.readouterr().out
