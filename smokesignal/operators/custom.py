@@ -168,9 +168,9 @@ def process_windows(
     framed = df.withColumn("__ws", window_start(time_col, size_ms))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(pdf["__ws"].iloc[0])
+        start = int(pdf.pop("__ws").iloc[0])
         key = tuple(pdf[k].iloc[0] for k in keys)
-        return fn(key, start, start + size_ms, pdf.drop(columns="__ws"))
+        return fn(key, start, start + size_ms, pdf)
 
     return framed.groupBy(*keys, "__ws").applyInPandas(run, schema)
 

@@ -5,6 +5,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over the raw tables
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +26,18 @@ OUTLIER_SCHEMA = (
 def far_from_median(limit: float):
     """A window function: the readings more than ``limit`` from their median.
 
-    Of an even number the smaller of the middle two is the median.
+    Of an even number the smaller of the middle two is the median.  Most windows
+    are short and have no such reading, so the test itself does without pandas.
     """
 
     def find(key: tuple, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
-        heat = rows["temperature"].astype(float)
-        median = heat.sort_values().iloc[(len(heat) - 1) // 2]
+        heat = rows["temperature"].to_numpy(float)
+        median = np.sort(heat)[(len(heat) - 1) // 2]
         apart = heat - median
-        far = rows[(apart > limit) | (apart < -limit)]
-        found = far[["seq", "id", "timestamp", "temperature"]]
+        far = (apart > limit) | (apart < -limit)
+        if not far.any():
+            return pd.DataFrame()
+        found = rows.loc[far, ["seq", "id", "timestamp", "temperature"]]
         return found.assign(window_end=end, median_temperature=median, readings=len(rows))
 
     return find
