@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,7 +172,7 @@ def sliding_word_count_stream(
     timed = with_event_time(records, lateness)
     if dedup:
         timed = timed.dropDuplicates([*MESSAGE_KEY, "event_time"])
-    return sliding_counts_stream(token_stream(timed))
+    return sliding_token_counts_stream(token_stream(timed))
 
 
 def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str = "word") -> DataFrame:
@@ -185,6 +187,44 @@ def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str =
         F.col(item).alias("word"),
         F.unix_millis(F.col("s.start")).alias("session_start"),
         F.unix_millis(F.col("s.end")).alias("session_end"),
+#: Neighbouring windows of a word that share a row of state.
+WINDOWS_PER_ROW = 8
+
+
+def sliding_token_counts_stream(
+    tokens: DataFrame, size_ms: int = 5_000, slide_ms: int = 1_000
+) -> DataFrame:
+    """Occurrences per word and sliding window; emitted once.
+
+    The result is that of ``sliding_counts_stream``, with less state: an occurrence
+    lies in ``size_ms / slide_ms`` windows, each a row of state there.  Here a row
+    counts the occurrences of every slide of ``WINDOWS_PER_ROW`` neighbouring
+    windows, and the windows are added up when the last of them is final.
+    ``size_ms`` must be a multiple of ``slide_ms``.
+    """
+    slides = size_ms // slide_ms
+    length = size_ms + (WINDOWS_PER_ROW - 1) * slide_ms
+    step = WINDOWS_PER_ROW * slide_ms
+    block = F.window("event_time", f"{length} milliseconds", f"{step} milliseconds")
+    start = F.unix_millis(F.col("w.start"))
+    place = F.floor((F.unix_millis("event_time") - start) / slide_ms)
+    counted = (
+        tokens.select(block.alias("w"), "word", "event_time")
+        .select("w", "word", place.alias("place"))
+        .groupBy("w", "word")
+        .agg(*(F.count_if(F.col("place") == n).alias(f"n{n}") for n in range(length // slide_ms)))
+    )
+    windows = [
+        F.struct(
+            (start + n * slide_ms).alias("window_start"),
+            (start + n * slide_ms + size_ms).alias("window_end"),
+            reduce(add, (F.col(f"n{k}") for k in range(n, n + slides))).alias("count"),
+        )
+        for n in range(WINDOWS_PER_ROW)
+    ]
+    return counted.select("word", F.inline(F.array(*windows))).where(F.col("count") > 0)
+
+
         "count",
     )
 
