@@ -373,5 +373,6 @@ def run_word_count_sink(
         return counts.writeStream.foreachBatch(write_counts_and_lines(paths.output))
 
     if available_now:
-        return run_available(records, last_records([""]), job, paths, whole)
+        return run_available(records, last_records([""]), job, paths, whole, partitions)
     return start(job(records), paths, False, "1 second")
+    partitions: int = 0,

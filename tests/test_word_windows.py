@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from smokesignal.plans import streams
 from smokesignal.sources.tables import MESSAGES
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
 from smokesignal.streaming.words import (
@@ -50,3 +51,12 @@ def test_neighbouring_windows_share_state(spark, tables):
     assert all(r.window_end == r.window_start + 5_000 for r in rows) and len(rows) == 11
     written = sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators)
     assert written <= 2 * 5
+
+
+def test_state_partitions_follow_the_messages(spark, tables, monkeypatch):
+    monkeypatch.setattr(streams, "MESSAGES_PER_TASK", 0.5)
+    assert streams.state_partitions(spark, tables) == 10
+    tokens = token_stream(with_event_time(table_topic_stream(spark, f"{tables}/messages.parquet")))
+    query, _ = run(sliding_token_counts_stream(tokens), tables, partitions=10)
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
