@@ -18,10 +18,10 @@ watermark delay is the lateness a record may have and still count.
 from __future__ import annotations
 
 import datetime as dt
-
 from functools import reduce
 from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
+
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
@@ -165,28 +165,6 @@ def sliding_counts_stream(
     )
 
 
-def sliding_word_count_stream(
-    records: DataFrame, lateness: str = DEFAULT_LATENESS, dedup: bool = True
-) -> DataFrame:
-    """Raw-token counts per 5 s window sliding every second, from topic records."""
-    timed = with_event_time(records, lateness)
-    if dedup:
-        timed = timed.dropDuplicates([*MESSAGE_KEY, "event_time"])
-    return sliding_token_counts_stream(token_stream(timed))
-
-
-def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str = "word") -> DataFrame:
-    """Occurrences per item and event-time session; each session emitted once.
-
-    A session closes when the watermark passes its last event plus the gap.
-    """
-    counted = items.groupBy(F.session_window("event_time", gap).alias("s"), F.col(item)).agg(
-        F.count("*").alias("count")
-    )
-    return counted.select(
-        F.col(item).alias("word"),
-        F.unix_millis(F.col("s.start")).alias("session_start"),
-        F.unix_millis(F.col("s.end")).alias("session_end"),
 #: Neighbouring windows of a word that share a row of state.
 WINDOWS_PER_ROW = 8
 
@@ -247,6 +225,28 @@ def stamp_file_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
     return stream.withColumn(name, F.col("_metadata.file_modification_time"))
 
 
+def sliding_word_count_stream(
+    records: DataFrame, lateness: str = DEFAULT_LATENESS, dedup: bool = True
+) -> DataFrame:
+    """Raw-token counts per 5 s window sliding every second, from topic records."""
+    timed = with_event_time(records, lateness)
+    if dedup:
+        timed = timed.dropDuplicates([*MESSAGE_KEY, "event_time"])
+    return sliding_token_counts_stream(token_stream(timed))
+
+
+def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str = "word") -> DataFrame:
+    """Occurrences per item and event-time session; each session emitted once.
+
+    A session closes when the watermark passes its last event plus the gap.
+    """
+    counted = items.groupBy(F.session_window("event_time", gap).alias("s"), F.col(item)).agg(
+        F.count("*").alias("count")
+    )
+    return counted.select(
+        F.col(item).alias("word"),
+        F.unix_millis(F.col("s.start")).alias("session_start"),
+        F.unix_millis(F.col("s.end")).alias("session_end"),
 def word_count_line(word: str | Column = "word", count: str | Column = "count") -> Column:
     """``WordWithCount(word,count)``, the text line a count sink writes."""
     w = F.col(word) if isinstance(word, str) else word
@@ -259,19 +259,24 @@ def windowed_join_stream(
 ) -> DataFrame:
     """Per-word counts of two token streams joined in matching tumbling windows.
 
-    Each side is aggregated with its own watermark, then the aggregates are
-    joined on word and window; a joined row is emitted once, when both
-    windows are final.
+    A joined row is emitted once, when the window is final on both sides.
     """
-    def counts(tokens: DataFrame, name: str) -> DataFrame:
-        return tokens.groupBy(F.window("event_time", size).alias("w"), "word").agg(
-            F.count("*").alias(name)
-        )
+    sides = (side.select("event_time", "word", F.lit(n).alias("side")) for n, side in enumerate((side_a, side_b)))
+    return joined_counts_stream(reduce(DataFrame.unionByName, sides), F.col("side") == 0, F.col("side") == 1, size)
+
+
+def joined_counts_stream(
+    tokens: DataFrame, in_a: Column, in_b: Column, size: str = "5 seconds"
+) -> DataFrame:
+    """Words that two parts of a token stream share in a tumbling window, counts added.
 
-    a = counts(side_a, "count_a")
-    b = counts(side_b, "count_b")
-    joined = a.join(b, ["w", "word"], "inner")
-    return joined.select(
+    One row of state per word and window counts both sides, so neither side's
+    counts wait in a join for the other's.
+    """
+    counted = tokens.groupBy(F.window("event_time", size).alias("w"), "word").agg(
+        F.count_if(in_a).alias("count_a"), F.count_if(in_b).alias("count_b")
+    )
+    return counted.where("count_a > 0 and count_b > 0").select(
         "word",
         F.lit("joinedStream").alias("stream_label"),
         F.unix_millis(F.col("w.end")).alias("timestamp"),

@@ -10,6 +10,7 @@ from smokesignal.plans import streams
 from smokesignal.sources.tables import MESSAGES
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
 from smokesignal.streaming.words import (
+    joined_counts_stream,
     sliding_token_counts_stream,
     table_topic_stream,
     token_stream,
@@ -60,3 +61,14 @@ def test_state_partitions_follow_the_messages(spark, tables, monkeypatch):
     query, _ = run(sliding_token_counts_stream(tokens), tables, partitions=10)
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 10
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_joined_windows_keep_one_state(spark, tables):
+    tokens = table_topic_stream(spark, f"{tables}/messages.parquet").withColumnRenamed("value", "word")
+    counts = joined_counts_stream(
+        with_event_time(tokens), tokens["topic"] == "lines-a", tokens["topic"] == "lines-b"
+    )
+    query, output = run(counts, tables)
+    rows = [tuple(r) for r in spark.read.parquet(output).collect()]
+    assert rows == [("x", "joinedStream", T + 10_000, 2)]
+    assert {len(p.stateOperators) for p in query.recentProgress} == {1}
