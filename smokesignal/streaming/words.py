@@ -9,6 +9,7 @@ Sources give records with ``value`` (the line) and an event time:
 * ``line_file_stream``: text files that appear in a folder over time, laid
   out in time-slice folders (``second=<epoch seconds>``); only new files are
   read, and the checkpoint remembers which were processed.
+* ``timed_line_file_stream``: text files whose lines start with their own time.
 
 Windowed counts use Spark's ``window`` with a watermark and append mode, so
 each window is emitted once, when the watermark passes its end.  The
@@ -20,8 +21,8 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 from operator import add
-from pyspark.sql import Column, DataFrame, SparkSession
 
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import raw_tokens
@@ -133,6 +134,27 @@ def line_file_stream(
     )
 
 
+def timed_line_file_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    line_end: str = "\n",
+) -> DataFrame:
+    """Lines of text files that appear in ``folder``, each with its time in front.
+
+    A line reads ``<epoch ms><tab><text>``, so a file may hold lines of any times
+    and the number of files does not follow the length of the recording.
+    """
+    reader = spark.readStream.schema("line STRING").option("lineSep", line_end)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(folder)
+    return lines.select(
+        F.expr("substring(line, instr(line, '\t') + 1)").alias("value"),
+        F.timestamp_millis(F.substring_index("line", "\t", 1).cast("bigint")).alias("event_time"),
+    )
+
+
 def token_stream(lines: DataFrame, tokens: Column | None = None) -> DataFrame:
     """One row per raw token of each line, with the line's event time."""
     toks = raw_tokens("value") if tokens is None else tokens
@@ -203,28 +225,6 @@ def sliding_token_counts_stream(
     return counted.select("word", F.inline(F.array(*windows))).where(F.col("count") > 0)
 
 
-        "count",
-    )
-
-
-def stamp_processing_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
-    """Use the micro-batch's wall-clock time as the time of every row.
-
-    All rows of one micro-batch share the time, so processing-time windows
-    and sessions follow arrival rather than the data.
-    """
-    return stream.withColumn(name, F.current_timestamp())
-
-
-def stamp_file_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
-    """Use the time a row's file was written as its ingestion time.
-
-    For streams straight from a file source.  Unlike the wall clock it stays the
-    same when a micro-batch is repeated.
-    """
-    return stream.withColumn(name, F.col("_metadata.file_modification_time"))
-
-
 def sliding_word_count_stream(
     records: DataFrame, lateness: str = DEFAULT_LATENESS, dedup: bool = True
 ) -> DataFrame:
@@ -247,6 +247,28 @@ def session_counts_stream(items: DataFrame, gap: str = "10 seconds", item: str =
         F.col(item).alias("word"),
         F.unix_millis(F.col("s.start")).alias("session_start"),
         F.unix_millis(F.col("s.end")).alias("session_end"),
+        "count",
+    )
+
+
+def stamp_processing_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
+    """Use the micro-batch's wall-clock time as the time of every row.
+
+    All rows of one micro-batch share the time, so processing-time windows
+    and sessions follow arrival rather than the data.
+    """
+    return stream.withColumn(name, F.current_timestamp())
+
+
+def stamp_file_time(stream: DataFrame, name: str = "event_time") -> DataFrame:
+    """Use the time a row's file was written as its ingestion time.
+
+    For streams straight from a file source.  Unlike the wall clock it stays the
+    same when a micro-batch is repeated.
+    """
+    return stream.withColumn(name, F.col("_metadata.file_modification_time"))
+
+
 def word_count_line(word: str | Column = "word", count: str | Column = "count") -> Column:
     """``WordWithCount(word,count)``, the text line a count sink writes."""
     w = F.col(word) if isinstance(word, str) else word
@@ -325,18 +347,26 @@ def run_sliding_counts_from_line_files(
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
     line_end: str = "\n",
+    timed_lines: bool = False,
+    partitions: int = 0,
 ) -> DataFrame:
     """Count raw tokens in sliding 5 s windows over line files in ``folder``.
 
+    The files lie in time-slice folders, or with ``timed_lines`` every line starts
+    with its own time.
+
     Only files not yet recorded in the checkpoint are read, so a restart
     neither rereads processed files nor loses new ones.  Returns the table of
     emitted windows.
     """
-    lines = line_file_stream(
-        spark, folder, max_files_per_trigger=max_files_per_trigger, line_end=line_end
-    )
-    counts = sliding_counts_stream(token_stream(lines.withWatermark("event_time", lateness)))
-    run_to_end(start(file_writer(counts, "parquet", paths.output), paths))
+    if timed_lines:
+        lines = timed_line_file_stream(spark, folder, max_files_per_trigger, line_end)
+    else:
+        lines = line_file_stream(
+            spark, folder, max_files_per_trigger=max_files_per_trigger, line_end=line_end
+        )
+    counts = sliding_token_counts_stream(token_stream(lines.withWatermark("event_time", lateness)))
+    run_to_end(start(file_writer(counts, "parquet", paths.output), paths, partitions=partitions))
     return spark.read.parquet(paths.output)
 
 
@@ -365,6 +395,7 @@ def run_word_count_sink(
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
     whole: bool = False,
+    partitions: int = 0,
 ):
     """Write sliding raw-token counts as ``WordWithCount(word,count)`` text lines.
 
@@ -380,4 +411,3 @@ def run_word_count_sink(
     if available_now:
         return run_available(records, last_records([""]), job, paths, whole, partitions)
     return start(job(records), paths, False, "1 second")
-    partitions: int = 0,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -11,6 +12,7 @@ from smokesignal.sources.tables import MESSAGES
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
 from smokesignal.streaming.words import (
     joined_counts_stream,
+    run_sliding_counts_from_line_files,
     sliding_token_counts_stream,
     table_topic_stream,
     token_stream,
@@ -72,3 +74,13 @@ def test_joined_windows_keep_one_state(spark, tables):
     rows = [tuple(r) for r in spark.read.parquet(output).collect()]
     assert rows == [("x", "joinedStream", T + 10_000, 2)]
     assert {len(p.stateOperators) for p in query.recentProgress} == {1}
+
+
+def test_lines_with_their_own_time(spark, scratch):
+    os.mkdir(f"{scratch}/lines")
+    with open(f"{scratch}/lines/one.txt", "w", encoding="utf-8") as f:
+        f.write(f"{T}\tx\ty\n{T + 7_900}\tx\n{T + 3_600_000}\tend\n")
+    paths = StreamPaths.under(f"{scratch}/out")
+    got = run_sliding_counts_from_line_files(spark, f"{scratch}/lines", paths, timed_lines=True).collect()
+    for word, times in {"x": [0, 7_900], "y": [0]}.items():
+        assert {r.window_start - T: r["count"] for r in got if r.word == word} == windows(times)
