@@ -1,10 +1,12 @@
 """Quality classifier learned from preferences between documents.
 
 Every pair of a good and a poor labelled document is a preference.  A linear
-score is fitted so that the better document of a pair scores higher: logistic
-loss on the difference of their features (the Bradley-Terry model).  The cut
-is the quantile of the training scores that leaves the labelled share of poor
-documents below it.
+score is fitted so that the better document of a pair scores higher.  Its loss
+is exponential in the difference of the scores (as in RankBoost), so that the sum
+over all pairs is the product of a sum over the good documents and one over the
+poor ones: every pair counts, at the cost of one pass over the documents.  The cut
+is the quantile of the training scores that leaves as many documents below it as
+are labelled poor.
 
 Features describe the whole text: how words repeat, how long they are, and
 which kinds of characters they hold.  Labels, language, source and id are
@@ -18,8 +20,8 @@ above the cut.  An existing column with the name of a result is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from smokesignal.llm.textbuffer import find_words, hash_words, mix, text_bytes, text_slices
-
-#: Labelled documents of each class that the fit uses at most, and preferences drawn.
-SAMPLE_PER_CLASS = 10_000
-PREFERENCES = 200_000
+from smokesignal.session import discard, materialize
 
 FEATURES = (
     "log_words", "word_length", "long_words", "repeated_next", "repeated_words",
@@ -113,37 +112,106 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.margins(features), -30, 30)))
 
 
-def fit_preferences(
-    good: np.ndarray, poor: np.ndarray, poor_share: float, seed: int = 7, penalty: float = 1e-3
-) -> QualityModel:
-    """Fit the pairwise model by Newton steps on preferences drawn at random."""
-    both = np.concatenate([good, poor])
-    if not len(good) or not len(poor):
-        zeros = np.zeros(both.shape[1])
+def _summed(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``function(quality, features)`` of every batch of labelled documents, one row each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                found = function(batch.column("quality").to_numpy(), features)
+                yield pa.RecordBatch.from_pydict({"found": [found.astype(float).tobytes()]})
+
+    table = rows.select("quality", "features").mapInArrow(run, "found binary").toArrow()
+    return np.array([np.frombuffer(value) for value in table["found"].to_pylist()])
+
+
+def _pair_loss(rows: DataFrame, model: QualityModel, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Logarithm of the loss summed over all pairs, its slope and its curvature."""
+    size = len(model.weights)
+
+    def sums(quality: np.ndarray, features: np.ndarray) -> np.ndarray:
+        inside = (features - model.low) / model.scale
+        parts = []
+        for label, sign in ((1, -1), (0, 1)):
+            own = inside[quality == label]
+            doubt = sign * (own @ model.weights)
+            most = doubt.max(initial=-np.inf)
+            share = np.exp(doubt - most)
+            parts += [[most, share.sum()], share @ own, ((own * share[:, None]).T @ own).ravel()]
+        return np.concatenate(parts)
+
+    found = _summed(rows, sums).reshape(-1, 2, 2 + size + size * size)
+    loss, slope = penalty / 2 * model.weights @ model.weights, penalty * model.weights
+    curve = penalty * np.eye(size)
+    for part, sign in ((found[:, 0], -1), (found[:, 1], 1)):
+        most = part[:, 0].max()
+        total = np.exp(part[:, 0] - most) @ part[:, 1:]
+        mean = total[1 : size + 1] / total[0]
+        loss += most + np.log(total[0])
+        slope = slope + sign * mean
+        curve = curve + total[size + 1 :].reshape(size, size) / total[0] - np.outer(mean, mean)
+    return loss, slope, curve
+
+
+def _cut(rows: DataFrame, model: QualityModel, below: int) -> float:
+    """The margin with ``below`` of the labelled documents under it, amid its neighbours."""
+    ends = _summed(rows, lambda _, f: np.array([model.margins(f).min(), model.margins(f).max()]))
+    low, high = ends[:, 0].min() - 1e-9, ends[:, 1].max()
+    under = 0
+    for _ in range(4):
+        edges = np.linspace(low, high, 1001)
+        places = _summed(
+            rows, lambda _, f, e=edges: np.bincount(np.searchsorted(e, model.margins(f)), minlength=1002)
+        )
+        reached = np.cumsum(places.sum(0)[1:-1])
+        at = min(int(np.searchsorted(reached, below - under)), 999)
+        under += int(reached[at - 1]) if at else 0
+        low, high = edges[at], edges[at + 1]
+
+    def neighbours(_, features: np.ndarray) -> np.ndarray:
+        margins = model.margins(features)
+        return np.array(
+            [margins[margins <= high].max(initial=-np.inf), margins[margins > high].min(initial=np.inf)]
+        )
+
+    sides = _summed(rows, neighbours)
+    return float((sides[:, 0].max() + sides[:, 1].min()) / 2)
+
+
+def fit_preferences(rows: DataFrame, penalty: float = 0.3) -> QualityModel:
+    """Fit the pairwise model by Newton steps on all pairs of labelled documents.
+
+    ``rows`` has the quality (1 or 0) and the features of each.
+    """
+    zeros = np.zeros(len(FEATURES))
+
+    def spread(quality: np.ndarray, features: np.ndarray) -> np.ndarray:
+        good = np.count_nonzero(quality)
+        counts = [good, len(quality) - good]
+        return np.concatenate([counts, features.min(0), features.max(0), features.sum(0), (features**2).sum(0)])
+
+    found = _summed(rows, spread)
+    good, poor = found[:, :2].sum(0) if len(found) else (0, 0)
+    if not good or not poor:
         return QualityModel(zeros, zeros, zeros + 1, zeros, -1.0)
-    low, high, scale = both.min(0), both.max(0), both.std(0) + 1e-6
-    draw = np.random.default_rng(seed)
-    pairs = min(PREFERENCES, 20 * len(both))
-    better = good[draw.integers(len(good), size=pairs)]
-    difference = (better - poor[draw.integers(len(poor), size=pairs)]) / scale
-    weights = np.zeros(both.shape[1])
-    for _ in range(25):
-        doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ doubt / pairs - penalty * weights
-        curve = (difference * (doubt * (1 - doubt))[:, None]).T @ difference / pairs
-        step = np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    model = QualityModel(low, high, scale, weights, 0.0)
-    margins = np.concatenate([model.margins(good), model.margins(poor)])
-    share = np.repeat(
-        [(1 - poor_share) / len(good), poor_share / len(poor)], [len(good), len(poor)]
-    )
-    order = np.argsort(margins)
-    below = int(np.searchsorted(np.cumsum(share[order]), poor_share))
-    around = margins[order[max(0, below - 1) : below + 2]]
-    model.cut = float(around.mean())
+    lows, highs, sums, squares = np.split(found[:, 2:], 4, axis=1)
+    mean = sums.sum(0) / (good + poor)
+    deviation = np.sqrt(np.maximum(squares.sum(0) / (good + poor) - mean**2, 0))
+    model = QualityModel(lows.min(0), highs.max(0), deviation + 1e-6, zeros, 0.0)
+    loss, slope, curve = _pair_loss(rows, model, penalty)
+    step = np.linalg.solve(curve, -slope)
+    for _ in range(40):
+        tried = replace(model, weights=model.weights + step)
+        new_loss, new_slope, new_curve = _pair_loss(rows, tried, penalty)
+        if new_loss > loss:
+            step = step / 4
+        else:
+            gain, model, loss = loss - new_loss, tried, new_loss
+            step = np.linalg.solve(new_curve, -new_slope)
+            if gain < 1e-4:
+                break
+    model.cut = _cut(rows, model, int(poor))
     return model
 
 
@@ -164,26 +232,14 @@ def add_features(df: DataFrame, text: str = "text", features: str = "features")
     return df.mapInArrow(run, StructType([*df.schema.fields, kind]))
 
 
-def fit_quality(
-    documents: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS
-) -> QualityModel:
-    """Fit on ``labels`` (doc_id, quality) of ``documents`` (doc_id, text).
-
-    At most ``sample_per_class`` labelled documents of each class are used,
-    chosen by a hash of their id; the share of poor ones comes from all labels.
-    """
+def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all ``labels`` (doc_id, quality) of ``documents`` (doc_id, text)."""
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-    counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    order = F.xxhash64("doc_id")
-    sample = labels.where("quality = 1").orderBy(order).limit(sample_per_class).union(
-        labels.where("quality = 0").orderBy(order).limit(sample_per_class)
-    )
-    chosen = documents.select("doc_id", "text").join(sample, "doc_id")
-    rows = add_features(chosen.select("quality", "text")).select("quality", "features").toArrow()
-    matrix = np.array(rows["features"].to_pylist(), float).reshape(-1, len(FEATURES))
-    quality = np.array(rows["quality"].to_pylist(), int)
-    poor_share = counts.get(0, 0) / max(1, sum(counts.values()))
-    return fit_preferences(matrix[quality == 1], matrix[quality == 0], poor_share)
+    features = add_features(documents.select("doc_id", "text")).select("doc_id", "features")
+    rows = materialize(features.join(labels, "doc_id").select("quality", "features"))
+    model = fit_preferences(rows)
+    discard(rows)
+    return model
 
 
 def add_scores(

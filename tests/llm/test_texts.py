@@ -8,6 +8,7 @@ import re
 import time
 
 import pyarrow as pa
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -222,6 +223,20 @@ def test_quality_separates_held_out_documents(spark):
     assert all(r.score > 0.5 for r in quality.add_scores(documents, alone).collect())
 
 
+def test_quality_is_fitted_on_every_pair(spark):
+    draw = np.random.default_rng(3)
+    features, label = draw.normal(size=(60, len(quality.FEATURES))), np.arange(60) % 3 > 0
+    given = [(int(q), f.tolist()) for q, f in zip(label, features, strict=True)]
+    rows = spark.createDataFrame(given, "quality int, features array<double>").repartition(4)
+    model = quality.fit_preferences(rows)
+    margins = model.margins(features)
+    assert np.count_nonzero(margins < 0) == np.count_nonzero(~label)
+    pairs = np.exp(margins[~label][:, None] - margins[label]).sum()
+    loss, slope, _ = quality._pair_loss(rows, model, 0.0)
+    assert np.isclose(loss, np.log(pairs))
+    assert np.allclose(slope, -0.3 * model.weights, atol=0.05)
+
+
 def test_license_notices_with_changes_and_repeats(spark):
     mit = license_notices.TEMPLATES["MIT"][1]
     changed = mit.replace("free of charge", "at no charge").upper()
