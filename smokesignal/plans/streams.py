Keep only readings that a literal switch lets through (literal_switch_gate)

Symptom: 2381 CPU seconds per GB of readings, nearly all of it in Python.
Evidence: Every valid reading of every sensor went through Python into the stream's state to wait for a switch, and each sensor's state then had timers to run, although all switches are known before the stream starts.
Fix: A gate whose switches are all known drops readings outside their open times after the watermark and before the state, with a broadcast join to the literal table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3236 -> 573 s, shuffle 2.35 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 17339 -> 1004 s, shuffle 14.33 -> 4.67 GB, spill 0.47 -> 0.00 GB, read 8.51 -> 8.51 GB, longest task 172 -> 7 s, peak JVM execution memory of a task 1476 -> 302 MB; with hot keys, at 1 GB of input CPU 2999 -> 600 s, shuffle 2.36 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -27,7 +27,7 @@ from smokesignal.plans.control import (
 )
 from smokesignal.plans.sensors import VALID_READINGS_SQL, clean_readings
 from smokesignal.session import new_work_dir
-from smokesignal.sources.tables import read_table, table_glob
+from smokesignal.sources.tables import GATE_SWITCHES, read_table, table_glob
 from smokesignal.streaming.board import read_status_board, run_status_board
 from smokesignal.streaming.control import run_fire_alerts, run_gated_readings
 from smokesignal.streaming.runner import (
@@ -191,9 +191,22 @@ FROM l CROSS JOIN n LEFT JOIN g USING (id) LEFT JOIN a USING (id)
 """
 
 
-def _gated(spark: SparkSession, base_dir: str, switches: str, paths: StreamPaths) -> DataFrame:
-    readings = table_glob(base_dir, "readings")
-    run_gated_readings(spark, readings, switches, paths, disorder=DELIVERY_DELAY, whole=True)
+def _gated(
+    spark: SparkSession,
+    base_dir: str,
+    switches: str,
+    paths: StreamPaths,
+    all_switches: DataFrame | None = None,
+) -> DataFrame:
+    run_gated_readings(
+        spark,
+        table_glob(base_dir, "readings"),
+        switches,
+        paths,
+        disorder=DELIVERY_DELAY,
+        whole=True,
+        all_switches=all_switches,
+    )
     passed = spark.read.schema("seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE")
     return passed.parquet(paths.output)
 
@@ -216,7 +229,8 @@ def literal_switch_gate_stream(
     """Readings let through by literal switches, staged as files and read as a stream.
 
     All switches ``(id, duration_ms)`` take effect at ``start``, by default the
-    time of the earliest valid reading.
+    time of the earliest valid reading.  They are known before the stream starts,
+    so only readings that they let through enter its state.
     """
     paths = paths or StreamPaths.fresh(spark, "literal_switch_gate")
     if start is None:
@@ -225,7 +239,8 @@ def literal_switch_gate_stream(
     table = literal_switches(spark, given, start)
     staged = new_work_dir(spark, "literal_switches")
     table.withColumn("switch_id", F.monotonically_increasing_id()).write.parquet(staged)
-    return _gated(spark, base_dir, staged, paths)
+    all_switches = spark.read.schema(GATE_SWITCHES).parquet(staged)
+    return _gated(spark, base_dir, staged, paths, all_switches)
 
 
 _COUNTS = "word STRING, window_start BIGINT, window_end BIGINT, count BIGINT"

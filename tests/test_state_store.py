@@ -7,6 +7,7 @@ import pytest
 from smokesignal.plans import streams
 from smokesignal.session import COUNT_STATE_ROWS, STATE_STORE
 from smokesignal.sources.tables import read_table_stream
+from smokesignal.streaming import runner
 from smokesignal.streaming.runner import StreamPaths, file_writer, run_to_end, start
 
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -78,3 +79,32 @@ def test_streams_do_not_count_the_rows_of_their_state(spark, tables, scratch):
     assert sum(s.numRowsUpdated for s in state) == 3
     assert max(s.numRowsTotal for s in state) <= 0
     assert spark.conf.get(COUNT_STATE_ROWS, None) is None
+
+
+def test_literal_switch_gate_keeps_only_readings_it_lets_through(spark, scratch, monkeypatch):
+    """Other sensors' readings still move event time on, but do not wait in the state."""
+    rows = [
+        (1, "a", T, 70.0),
+        (2, "a", T + 9_999, 71.0),
+        (2, "a", T + 9_999, 71.0),
+        (3, "a", T + 10_000, 72.0),
+        (4, "A", T + 1, 73.0),
+        (5, None, T + 1, 74.0),
+        (6, "a", None, 75.0),
+        (7, "a", T + 2, None),
+        *((n, f"other_{n}", T + n, 70.0) for n in range(100, 200)),
+    ]
+    schema = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/readings.parquet")
+    started = []
+    start_stream = runner.start
+
+    def noted(*args, **kwargs):
+        started.append(start_stream(*args, **kwargs))
+        return started[-1]
+
+    monkeypatch.setattr(runner, "start", noted)
+    passed = streams.literal_switch_gate_stream(spark, scratch, switches=[("a", 10_000), ("a", 5_000)])
+    assert sorted(r.seq for r in passed.collect()) == [1, 2]
+    state = [s for query in started for p in query.recentProgress for s in p.stateOperators]
+    assert 0 < sum(s.numRowsUpdated for s in state) < 50
