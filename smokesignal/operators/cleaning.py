Bring copies and windows of readings together in one shuffle (sensor_outlier_readings)

Symptom: 25 MB of shuffle for 606,046 readings in a table of about 0.01 GB, as much again as dropping copies needs.
Evidence: The plan shuffled every reading twice: by seq to drop redelivered copies, then by sensor and window to call the function.
Fix: Copies share their sensor and window, so valid readings can be laid out by those; dropping copies and grouping windows both work on that layout, in tasks of 50,000 rows instead of 250,000.
Effect: at 1 GB of input CPU 1861 -> 1912 s, shuffle 3.75 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 45 -> 7 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 10898 -> 9806 s, shuffle 25.15 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 73 -> 10 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1677 -> 1708 s, shuffle 3.80 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smokesignal.functions.text import java_trim
+from smokesignal.functions.time import window_start
 from smokesignal.operators.layout import partitions_for
 
 READING_COLUMNS = ["seq", "id", "timestamp", "temperature"]
@@ -55,7 +56,13 @@ def valid_reading_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*READING_COLUMNS).where(is_valid_reading())
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
+#: The column that ``valid_readings`` adds for jobs that take whole windows.
+WINDOW_START = "window_start"
+#: Readings of one task where whole windows follow, whose rows are sorted and sent to Python.
+WINDOWED_ROWS_PER_TASK = 50_000
+
+
+def valid_readings(raw: DataFrame, window_ms: int | None = None) -> DataFrame:
     """One row per distinct ``seq`` of a valid reading, values as delivered.
 
     Ids are exact text: case and surrounding spaces are part of the id.
@@ -63,8 +70,17 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     a distinct over the four columns drops them.  They are few, so rows are first
     laid out by ``seq``, in as many partitions as the table needs; a distinct
     before the shuffle would hold nearly all rows in memory and drop none.
+
+    With ``window_ms`` they are laid out by sensor and tumbling window instead, which
+    copies share too, and ``window_start`` is added.  A job that groups them by ``id``
+    and ``window_start`` then needs no shuffle of its own.
     """
-    return valid_reading_rows(raw).repartition(partitions_for(raw), "seq").distinct()
+    rows = valid_reading_rows(raw)
+    if window_ms is None:
+        return rows.repartition(partitions_for(raw), "seq").distinct()
+    framed = rows.withColumn(WINDOW_START, window_start("timestamp", window_ms))
+    partitions = partitions_for(raw, WINDOWED_ROWS_PER_TASK)
+    return framed.repartition(partitions, "id", WINDOW_START).distinct()
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:

@@ -163,16 +163,22 @@ def process_windows(
     size_ms: int,
     fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
     schema: str,
+    start_col: str | None = None,
 ) -> DataFrame:
-    """Run ``fn(key, window_start, window_end, rows)`` per key and tumbling window."""
-    framed = df.withColumn("__ws", window_start(time_col, size_ms))
+    """Run ``fn(key, window_start, window_end, rows)`` per key and tumbling window.
+
+    ``start_col`` names a column of ``df`` that already has the window starts; rows
+    laid out by the keys and that column are not shuffled again.
+    """
+    start_of = start_col or "__ws"
+    framed = df if start_col else df.withColumn(start_of, window_start(time_col, size_ms))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(pdf.pop("__ws").iloc[0])
+        start = int(pdf.pop(start_of).iloc[0])
         key = tuple(pdf[k].iloc[0] for k in keys)
         return fn(key, start, start + size_ms, pdf)
 
-    return framed.groupBy(*keys, "__ws").applyInPandas(run, schema)
+    return framed.groupBy(*keys, start_of).applyInPandas(run, schema)
 
 
 def map_partitions(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smokesignal.functions.text import word_tokens
 from smokesignal.functions.time import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, window_start
+from smokesignal.operators.cleaning import WINDOW_START
 from smokesignal.operators.custom import process_windows
 from smokesignal.operators.prefix import Running, balanced_chunk, running_aggregates
 from smokesignal.operators.windows import celsius
@@ -47,9 +48,10 @@ def sensor_outlier_readings(
     spark: SparkSession, base_dir: str, limit: float = 10.0, window_ms: int = 30_000
 ) -> DataFrame:
     """Readings far from the median of their sensor's window."""
-    readings = sensors.clean_readings(spark, base_dir)
+    readings = sensors.clean_readings(spark, base_dir, window_ms)
+    outliers = far_from_median(limit)
     return process_windows(
-        readings, ["id"], "timestamp", window_ms, far_from_median(limit), OUTLIER_SCHEMA
+        readings, ["id"], "timestamp", window_ms, outliers, OUTLIER_SCHEMA, start_col=WINDOW_START
     )
 
 

@@ -45,9 +45,14 @@ WHERE id IS NOT NULL AND "timestamp" IS NOT NULL
 """
 
 
-def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid readings of ``<base_dir>/readings.parquet``, one per seq."""
-    return valid_readings(read_table(spark, base_dir, "readings"))
+def clean_readings(
+    spark: SparkSession, base_dir: str, window_ms: int | None = None
+) -> DataFrame:
+    """Valid readings of ``<base_dir>/readings.parquet``, one per seq.
+
+    With ``window_ms`` those of a sensor's window lie together, see ``valid_readings``.
+    """
+    return valid_readings(read_table(spark, base_dir, "readings"), window_ms)
 
 
 def reading_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from smokesignal.operators import cleaning
 from smokesignal.plans import customers, monitoring, retail
 from tests.oracle import assert_matches_sql, duck, rows_of_duck
 
@@ -27,6 +28,32 @@ def test_report_matches_sql(spark, odd_dir, name):
     assert_matches_sql(getattr(monitoring, name)(spark, odd_dir), odd_dir, CASES[name])
 
 
+def test_outliers_shuffle_the_readings_once(spark, scratch, capsys, monkeypatch):
+    """One shuffle brings the copies of a reading and the readings of a window together."""
+    rows = [
+        (1, "a", 1_000, 70.0),
+        (2, "a", 2_000, 71.0),
+        (3, "a", 29_999, 90.0),
+        (3, "a", 29_999, 90.0),
+        (3, "a", 29_999, 90.0),
+        (4, "a", 30_000, 90.0),
+        (5, "A", 3_000, 90.0),
+        (6, "a", -1, 50.0),
+        (7, None, 1_000, 10.0),
+        (8, "a", None, 10.0),
+        (9, "a", 1_000, None),
+        (10, "a", 1_000, float("nan")),
+    ]
+    schema = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/readings.parquet")
+    monkeypatch.setattr(cleaning, "partitions_for", lambda *table: 3)
+    found = monitoring.sensor_outlier_readings(spark, scratch)
+    assert [tuple(r) for r in found.collect()] == [(3, "a", 29_999, 90.0, 30_000, 71.0, 3)]
+    found.explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning(") == 1
+
+
 @pytest.fixture(scope="module")
 def bought(spark, odd_dir):
     """Fields of the lines that are purchases, read with Python's CSV reader."""
